@@ -148,27 +148,31 @@ class DatasetBuild:
         snap = self.labeled_snapshots.select("repo_name", "commit_hash", "snapshot_date", "label")
         return features.join(snap, ["repo_name", "commit_hash"]).select(*columns)
 
-    @cached_property
-    def history_dataset(self) -> DataFrame:
-        """The six history features of every dataset-profile file per snapshot, with date and label."""
-        rows = self.file_history.filter(tx.in_dataset_profile(F.col("file_path")))
-        return self._with_snapshot(rows, HISTORY_DATASET_COLUMNS)
-
     @cached_property
     def dataset_tree_files(self) -> DataFrame:
+        """Tree files of every snapshot that the dataset profile keeps (.c, .h, .py)."""
         return self.trees.filter(tx.in_dataset_profile(F.col("file_path")))
 
+    def history_dataset_for(self, files: DataFrame) -> DataFrame:
+        """History-dataset rows of the given (repo_name, commit_hash, file_path) tree files."""
+        feats = hi.history_features(files, self.labeled_snapshots, self.ancestors, self.facts())
+        return self._with_snapshot(feats, HISTORY_DATASET_COLUMNS)
+
+    def training_dataset_for(self, files: DataFrame) -> DataFrame:
+        """Training-dataset rows of the given tree files: a file needs both metric sets."""
+        feats = hi.history_features(files, self.labeled_snapshots, self.ancestors, self.facts())
+        static = st.static_metrics(files, self.blobs)
+        return self._with_snapshot(static.join(feats, ["repo_name", "commit_hash", "file_path"]), TRAINING_DATASET_COLUMNS)
+
     @cached_property
-    def static_metrics(self) -> DataFrame:
-        """Five static features of every dataset-profile file in every snapshot tree."""
-        return st.static_metrics(self.dataset_tree_files, self.blobs)
+    def history_dataset(self) -> DataFrame:
+        """The six history features of every dataset-profile file per snapshot, with date and label."""
+        return self.history_dataset_for(self.dataset_tree_files)
 
     @cached_property
     def training_dataset(self) -> DataFrame:
         """All eleven features, file, snapshot, date and label; the model's input."""
-        hist = self.file_history.filter(tx.in_dataset_profile(F.col("file_path")))
-        both = self.static_metrics.join(hist, ["repo_name", "commit_hash", "file_path"])
-        return self._with_snapshot(both, TRAINING_DATASET_COLUMNS)
+        return self.training_dataset_for(self.dataset_tree_files)
 
 
 __all__ = ["DatasetBuild", "STATIC_FEATURES"]

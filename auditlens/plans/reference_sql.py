@@ -1,0 +1,7 @@
+"""Reference SQL (DuckDB dialect) for queries whose result plain SQL can state.
+
+Tables are the raw tables registered as views under their names.  The tests
+compare each job with its statement here.
+"""
+
+REFERENCE_SQL: dict[str, str] = {}
