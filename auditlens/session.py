@@ -57,9 +57,9 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 def work_dir(spark: SparkSession) -> str:
     """Folder for tables, models and datasets that jobs write."""
-    d = spark.conf.get(WORK_DIR_CONF, None)
+    d = spark.conf.get(WORK_DIR_CONF, None) or spark.conf.get("spark.checkpoint.dir", None)
     if d:
-        return d.rstrip("/")
+        return d.rstrip("/") + ("" if spark.conf.get(WORK_DIR_CONF, None) else "/auditlens-work")
     return checkpoint_dir(spark).rstrip("/") + "/auditlens-work"
 
 
