@@ -26,6 +26,7 @@ groups a whole repository into one task: all state is keyed by
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -61,17 +62,20 @@ class JumpTables:
 
     @staticmethod
     def build(graph: DataFrame) -> "JumpTables":
+        """Levels up to the longest possible chain: log2 of the largest repository's commit count."""
         first, other = parent_edges(graph)
+        largest = graph.groupBy("repo_name").count().agg(F.max("count")).first()[0] or 0
+        n_levels = max(1, math.ceil(math.log2(largest))) if largest > 1 else 1
         level = materialize(first.select("repo_name", "node", F.col("parent").alias("anc")), "jump-0")
-        levels = []
-        while not level.isEmpty():
-            levels.append(level)
+        levels = [level]
+        for k in range(1, n_levels):
             nxt = (
                 level.alias("a")
                 .join(level.alias("b"), (F.col("a.repo_name") == F.col("b.repo_name")) & (F.col("a.anc") == F.col("b.node")))
                 .select(F.col("a.repo_name").alias("repo_name"), F.col("a.node").alias("node"), F.col("b.anc").alias("anc"))
             )
-            level = materialize(nxt, f"jump-{len(levels)}")
+            level = materialize(nxt, f"jump-{k}")
+            levels.append(level)
         return JumpTables(levels, materialize(other, "merge-edges"))
 
 
@@ -125,17 +129,34 @@ def reach(sources: DataFrame, jumps: JumpTables, first_parent_only: bool = False
     state = materialize(descend(start, jumps), "reach")
     if first_parent_only:
         return state
+    return _close_over_merges(state, jumps, exact_depth)
+
 
-    def signature(df: DataFrame) -> tuple:
-        row = df.agg(F.count("*"), F.sum("dist")).first()
-        return tuple(row) if exact_depth else (row[0],)
+def reach_with_chain(sources: DataFrame, jumps: JumpTables, exact_depth: bool = False) -> tuple[DataFrame, DataFrame]:
+    """(first-parent chains, full histories) of the sources from one walk.
+
+    The first round of ``reach`` is the first-parent walk, so both come out
+    of the same jobs.
+    """
+    chain = reach(sources, jumps, first_parent_only=True)
+    return chain, _close_over_merges(chain, jumps, exact_depth)
 
-    sig = signature(state)
+
+def _close_over_merges(state: DataFrame, jumps: JumpTables, exact_depth: bool) -> DataFrame:
+    """Add what merge edges reach until nothing new (or, with ``exact_depth``, nothing closer) appears.
+
+    Before each round a small job checks whether any merge parent would be
+    new or closer; the full round runs only when one would.
+    """
     for _ in range(MAX_MERGE_ROUNDS):
-        grown = materialize(descend(_spread(state, jumps.other_edges, "parent", 1), jumps), "reach")
-        new_sig = signature(grown)
-        state = grown
-        if new_sig == sig:
+        entries = state.join(jumps.other_edges, ["repo_name", "node"]).select(
+            "repo_name", "source", F.col("parent").alias("node"), (F.col("dist") + 1).alias("dist")
+        )
+        known = state.select("repo_name", "source", "node", F.col("dist").alias("known"))
+        news = entries.join(known, ["repo_name", "source", "node"], "left")
+        news = news.filter(F.col("known").isNull() | ((F.col("dist") < F.col("known")) if exact_depth else F.lit(False)))
+        if news.isEmpty():
             return state
-        sig = new_sig
+        state = materialize(descend(_spread(state, jumps.other_edges, "parent", 1), jumps), "reach")
     raise RuntimeError("commit graph walk did not converge")
+

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from auditlens.functions import text as tx
-from auditlens.operators.graph import JumpTables, reach
+from auditlens.operators.graph import JumpTables, reach, reach_with_chain
 from auditlens.schema import HISTORY_FEATURES, SECONDS_PER_DAY
 
 
@@ -53,13 +53,26 @@ def tree_events(changes: DataFrame) -> DataFrame:
     return ev.select("repo_name", "commit_hash", "file_path", F.col("e.blob_id").alias("blob_id"))
 
 
-def snapshot_trees(snapshots: DataFrame, changes: DataFrame, jumps: JumpTables) -> DataFrame:
+def snapshot_walks(snapshots: DataFrame, jumps: JumpTables, exact_depth: bool = False) -> tuple[DataFrame, DataFrame]:
+    """(first-parent chains, ancestor sets) of the snapshots, as (repo_name, source, node, dist)."""
+    return reach_with_chain(snapshot_sources(snapshots), jumps, exact_depth)
+
+
+def as_ancestors(walk: DataFrame) -> DataFrame:
+    return walk.select(
+        "repo_name", F.col("source").alias("snapshot_hash"), F.col("node").alias("commit_hash"), F.col("dist").alias("depth")
+    )
+
+
+def snapshot_trees(snapshots: DataFrame, changes: DataFrame, jumps: JumpTables, chain: DataFrame | None = None) -> DataFrame:
     """(repo_name, commit_hash, file_path, blob_id) of every file in each snapshot's tree.
 
     Walking the first-parent chain of a snapshot, the nearest commit that
     touches a path decides whether and with which blob the path is present.
+    ``chain`` is the snapshots' first-parent walk when already computed.
     """
-    chain = reach(snapshot_sources(snapshots), jumps, first_parent_only=True)
+    if chain is None:
+        chain = reach(snapshot_sources(snapshots), jumps, first_parent_only=True)
     ev = tree_events(changes).withColumnRenamed("commit_hash", "node")
     touched = chain.join(ev, ["repo_name", "node"])
     nearest = touched.groupBy("repo_name", "source", "file_path").agg(F.min(F.struct("dist", "blob_id")).alias("e"))

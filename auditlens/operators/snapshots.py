@@ -66,7 +66,42 @@ def snapshot_grid(bounds: DataFrame, interval_days: int = SNAPSHOT_INTERVAL_DAYS
     )
 
 
-def snapshot_asof(history: DataFrame, bounds: DataFrame, jumps: JumpTables, interval_days: int = SNAPSHOT_INTERVAL_DAYS) -> DataFrame:
+def _break_ties(tied: DataFrame, graph: DataFrame, jumps: JumpTables) -> DataFrame:
+    """One commit per tied bucket: a candidate that no other candidate descends from.
+
+    Most ties are a commit and its own parent, settled by the parent lists
+    alone; only buckets still holding several candidates need a graph walk.
+    """
+    parents = graph.select("commit_hash", F.explode("parents").alias("parent"))
+    direct = (
+        tied.join(parents, "commit_hash")
+        .join(tied.select("repo_name", "bucket", F.col("commit_hash").alias("parent")), ["repo_name", "bucket", "parent"])
+        .select("repo_name", "bucket", F.col("parent").alias("commit_hash"))
+    )
+    left = tied.join(direct, ["repo_name", "bucket", "commit_hash"], "left_anti")
+    sizes = left.groupBy("repo_name", "bucket").agg(F.count("*").alias("n"))
+    left = left.join(sizes, ["repo_name", "bucket"])
+    settled = left.filter(F.col("n") == 1).select("repo_name", "commit_hash", "committed_at")
+    open_ = left.filter(F.col("n") > 1).select("repo_name", "bucket", "commit_hash", "committed_at")
+    if open_.isEmpty():
+        return settled
+    walks = reach(open_.select("repo_name", F.col("commit_hash").alias("source"), F.col("commit_hash").alias("node")), jumps)
+    src = open_.select("repo_name", "bucket", F.col("commit_hash").alias("source"))
+    dominated = (
+        walks.filter(F.col("node") != F.col("source"))
+        .join(src, ["repo_name", "source"])
+        .select("repo_name", "bucket", F.col("node").alias("commit_hash"))
+    )
+    undominated = open_.join(dominated, ["repo_name", "bucket", "commit_hash"], "left_anti")
+    picked = undominated.groupBy("repo_name", "bucket").agg(F.min(F.struct("commit_hash", "committed_at")).alias("p"))
+    return settled.unionByName(
+        picked.select("repo_name", F.col("p.commit_hash").alias("commit_hash"), F.col("p.committed_at").alias("committed_at"))
+    )
+
+
+def snapshot_asof(
+    history: DataFrame, bounds: DataFrame, jumps: JumpTables, graph: DataFrame, interval_days: int = SNAPSHOT_INTERVAL_DAYS
+) -> DataFrame:
     """Latest main-history commit at or before each tick, each picked commit once.
 
     A commit at time t belongs to bucket ceil((t - first_at) / interval); the
@@ -92,18 +127,7 @@ def snapshot_asof(history: DataFrame, bounds: DataFrame, jumps: JumpTables, inte
     single = cands.filter(F.col("n") == 1).select("repo_name", "commit_hash", "committed_at")
     tied = cands.filter(F.col("n") > 1).select("repo_name", "bucket", "commit_hash", "committed_at")
     if not tied.isEmpty():
-        walks = reach(tied.select("repo_name", F.col("commit_hash").alias("source"), F.col("commit_hash").alias("node")), jumps)
-        src = tied.select("repo_name", "bucket", F.col("commit_hash").alias("source"))
-        dominated = (
-            walks.filter(F.col("node") != F.col("source"))
-            .join(src, ["repo_name", "source"])
-            .select("repo_name", "bucket", F.col("node").alias("commit_hash"))
-        )
-        undominated = tied.join(dominated, ["repo_name", "bucket", "commit_hash"], "left_anti")
-        picked = undominated.groupBy("repo_name", "bucket").agg(F.min(F.struct("commit_hash", "committed_at")).alias("p"))
-        single = single.unionByName(
-            picked.select("repo_name", F.col("p.commit_hash").alias("commit_hash"), F.col("p.committed_at").alias("committed_at"))
-        )
+        single = single.unionByName(_break_ties(tied, graph, jumps))
     return single.select(
         "repo_name",
         "commit_hash",

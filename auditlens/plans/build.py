@@ -86,7 +86,7 @@ class DatasetBuild:
 
     @cached_property
     def snapshots(self) -> DataFrame:
-        return materialize(sn.snapshot_asof(self.main_history, self.bounds, self.jumps), "snapshots")
+        return materialize(sn.snapshot_asof(self.main_history, self.bounds, self.jumps, self.graph), "snapshots")
 
     # -- CVEs and labels --------------------------------------------------
     @cached_property
@@ -113,10 +113,15 @@ class DatasetBuild:
         )
 
     # -- trees and history features --------------------------------------
+    @cached_property
+    def walks(self) -> tuple[DataFrame, DataFrame]:
+        """(first-parent chains, ancestor sets) of the snapshots from one walk."""
+        return hi.snapshot_walks(self.labeled_snapshots, self.jumps, exact_depth=False)
+
     @cached_property
     def ancestors(self) -> DataFrame:
         """Each snapshot's history as a set (depth only an upper bound)."""
-        return hi.snapshot_ancestors(self.labeled_snapshots, self.jumps, exact_depth=False)
+        return hi.as_ancestors(self.walks[1])
 
     @cached_property
     def ancestors_depth(self) -> DataFrame:
@@ -125,7 +130,7 @@ class DatasetBuild:
 
     @cached_property
     def trees(self) -> DataFrame:
-        return materialize(hi.snapshot_trees(self.labeled_snapshots, self.changes, self.jumps), "trees")
+        return materialize(hi.snapshot_trees(self.labeled_snapshots, self.changes, self.jumps, self.walks[0]), "trees")
 
     @cached_property
     def blob_lines(self) -> DataFrame:
