@@ -67,11 +67,30 @@ def cve_core_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+# DuckDB statement of cve_core_fields over the raw nvd_items table.
+CVE_CORE_FIELDS_SQL = """
+SELECT feed_file, item_pos, cve.CVE_data_meta.ID AS id,
+       coalesce(cve.description.description_data[1].value, '') AS description,
+       publishedDate AS published_date, lastModifiedDate AS last_modified_date
+FROM nvd_items
+WHERE cve.CVE_data_meta.ID IS NOT NULL AND cve.CVE_data_meta.ID <> ''
+"""
+
+
 def cve_weakness(spark: SparkSession, data_dir: str) -> DataFrame:
     items = tb.nvd_items(prepare(spark), data_dir)
     return items.filter(cf.has_id()).select("feed_file", "item_pos", cf.cve_id().alias("id"), cf.cwe_id().alias("cwe_id"))
 
 
+# DuckDB statement of cve_weakness over the raw nvd_items table.
+CVE_WEAKNESS_SQL = """
+SELECT feed_file, item_pos, cve.CVE_data_meta.ID AS id,
+       coalesce(cve.problemtype.problemtype_data[1].description[1].value, 'N/A') AS cwe_id
+FROM nvd_items
+WHERE cve.CVE_data_meta.ID IS NOT NULL AND cve.CVE_data_meta.ID <> ''
+"""
+
+
 def cve_cvss(spark: SparkSession, data_dir: str) -> DataFrame:
     items = tb.nvd_items(prepare(spark), data_dir)
     return items.filter(cf.has_id()).select(
@@ -85,6 +104,18 @@ def cve_cvss(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+# DuckDB statement of cve_cvss over the raw nvd_items table.
+CVE_CVSS_SQL = """
+SELECT feed_file, item_pos, cve.CVE_data_meta.ID AS id,
+       impact.baseMetricV2.cvssV2.baseScore AS cvss_v2_score,
+       impact.baseMetricV2.severity AS cvss_v2_severity,
+       impact.baseMetricV3.cvssV3.baseScore AS cvss_v3_score,
+       coalesce(impact.baseMetricV3.cvssV3.baseSeverity, impact.baseMetricV3.cvssV3.severity) AS cvss_v3_severity
+FROM nvd_items
+WHERE cve.CVE_data_meta.ID IS NOT NULL AND cve.CVE_data_meta.ID <> ''
+"""
+
+
 def cve_products(spark: SparkSession, data_dir: str) -> DataFrame:
     items = tb.nvd_items(prepare(spark), data_dir)
     return items.filter(cf.has_id()).select(
@@ -153,18 +184,78 @@ def main_branch_pick(spark: SparkSession, data_dir: str) -> DataFrame:
     return DatasetBuild(spark, data_dir).main_branch
 
 
+# DuckDB statement of the main-branch pick: the priority names in order, else
+# the smallest name in byte order.
+MAIN_BRANCH_SQL = """
+SELECT repo_name, branch, tip_hash
+FROM (
+  SELECT repo_name, branch, tip_hash,
+         row_number() OVER (
+           PARTITION BY repo_name
+           ORDER BY CASE branch WHEN 'main' THEN 1 WHEN 'master' THEN 2 WHEN 'trunk' THEN 3
+                                WHEN 'development' THEN 4 WHEN 'unstable' THEN 5 ELSE 6 END,
+                    branch) AS rn
+  FROM (SELECT DISTINCT repo_name, branch, tip_hash FROM branches)
+)
+WHERE rn = 1
+"""
+
+
 def commit_reachability(spark: SparkSession, data_dir: str) -> DataFrame:
     return DatasetBuild(spark, data_dir).main_history_depth
 
 
+# DuckDB statement of the main-branch history: a recursive walk over all
+# parents from the main tip, keeping the fewest steps per commit.
+COMMIT_REACHABILITY_SQL = f"""
+WITH RECURSIVE
+  c AS (SELECT DISTINCT repo_name, commit_hash, parents, committed_at FROM commits),
+  edge AS (
+    SELECT e.repo_name, e.commit_hash, e.parent
+    FROM (SELECT repo_name, commit_hash, unnest(parents) AS parent FROM c) e
+    JOIN c p ON p.repo_name = e.repo_name AND p.commit_hash = e.parent
+  ),
+  main AS ({MAIN_BRANCH_SQL}),
+  walk(repo_name, commit_hash, depth) AS (
+    SELECT m.repo_name, m.tip_hash, 0
+    FROM main m JOIN c ON c.repo_name = m.repo_name AND c.commit_hash = m.tip_hash
+    UNION
+    SELECT w.repo_name, e.parent, w.depth + 1
+    FROM walk w JOIN edge e ON e.repo_name = w.repo_name AND e.commit_hash = w.commit_hash
+  )
+SELECT w.repo_name, w.commit_hash, c.committed_at, CAST(min(w.depth) AS BIGINT) AS depth
+FROM walk w JOIN c ON c.repo_name = w.repo_name AND c.commit_hash = w.commit_hash
+GROUP BY w.repo_name, w.commit_hash, c.committed_at
+"""
+
+
 def history_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     return DatasetBuild(spark, data_dir).bounds
 
 
+# DuckDB statement of history_bounds on top of the main-branch history.
+HISTORY_BOUNDS_SQL = f"""
+SELECT repo_name, min(committed_at) AS first_at, max(committed_at) AS last_at,
+       CAST(count(*) AS BIGINT) AS n_commits
+FROM ({COMMIT_REACHABILITY_SQL})
+GROUP BY repo_name
+"""
+
+
 def snapshot_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     return DatasetBuild(spark, data_dir).grid
 
 
+# DuckDB statement of the 90-day grid: ticks from the first commit while not
+# after the last one; 90 days of 86,400 s are 7,776,000,000,000 microseconds.
+SNAPSHOT_GRID_SQL = f"""
+SELECT repo_name, CAST(k AS BIGINT) AS tick_no,
+       make_timestamp(epoch_us(first_at) + k * CAST(7776000000000 AS BIGINT)) AS tick_at
+FROM ({HISTORY_BOUNDS_SQL}) b,
+     LATERAL (SELECT unnest(range(0, (epoch_us(b.last_at) - epoch_us(b.first_at)) // CAST(7776000000000 AS BIGINT) + 1)) AS k)
+"""
+
+
 def snapshot_asof(spark: SparkSession, data_dir: str) -> DataFrame:
     return DatasetBuild(spark, data_dir).snapshots
 
@@ -218,6 +309,21 @@ def source_file_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+# DuckDB statement of the two file profiles over the distinct changed paths.
+SOURCE_FILE_FILTER_SQL = """
+SELECT repo_name, file_path,
+       NOT contains(dir, '.git') AND (ends_with(lower(file_path), '.c') OR ends_with(lower(file_path), '.h')
+                                      OR ends_with(lower(file_path), '.py')) AS in_dataset,
+       NOT contains(dir, '.git') AND (ends_with(file_path, '.c') OR ends_with(file_path, '.h')
+                                      OR ends_with(file_path, '.cpp') OR ends_with(file_path, '.hpp')
+                                      OR ends_with(file_path, '.py')) AS in_module
+FROM (
+  SELECT repo_name, file_path, regexp_extract(file_path, '^(.*)/', 1) AS dir
+  FROM (SELECT DISTINCT repo_name, file_path FROM file_changes)
+)
+"""
+
+
 def patch_line_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     ch = tb.file_changes(prepare(spark), data_dir, ["repo_name", "commit_hash", "file_path", "patch"])
     return ch.select(
@@ -225,6 +331,26 @@ def patch_line_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+# DuckDB statement of the patch counts: LF-split lines from the first '@@'
+# line on, '+' lines added and '-' lines deleted.
+PATCH_LINE_COUNTS_SQL = """
+SELECT repo_name, commit_hash, file_path,
+       CAST(CASE WHEN h IS NULL THEN 0 ELSE len(list_filter(lines[h:], lambda x: starts_with(x, '+'))) END AS BIGINT)
+         AS lines_added,
+       CAST(CASE WHEN h IS NULL THEN 0 ELSE len(list_filter(lines[h:], lambda x: starts_with(x, '-'))) END AS BIGINT)
+         AS lines_deleted
+FROM (
+  SELECT repo_name, commit_hash, file_path, lines,
+         list_position(list_transform(lines, lambda x: starts_with(x, '@@')), true) AS h
+  FROM (
+    SELECT repo_name, commit_hash, file_path,
+           CASE WHEN patch IS NULL THEN [] ELSE string_split(patch, chr(10)) END AS lines
+    FROM (SELECT DISTINCT repo_name, commit_hash, file_path, patch FROM file_changes)
+  )
+)
+"""
+
+
 def patch_line_counts_compat(spark: SparkSession, data_dir: str) -> DataFrame:
     ch = tb.file_changes(prepare(spark), data_dir, ["repo_name", "commit_hash", "file_path", "patch"])
     return ch.select(

@@ -1,14 +1,15 @@
 """Session settings and lineage control.
 
 Iterative jobs (the commit-graph walks) cut their lineage with reliable
-checkpoints in the folder the cluster names in ``spark.checkpoint.dir``; the
-library never invents a machine-local folder.  Job outputs that must be written
+checkpoints in the folder the cluster names in ``spark.checkpoint.dir``.  Only
+a local-mode session without that setting gets a new folder of its own.  Job outputs that must be written
 (versioned tables, models, resumable datasets) go below ``auditlens.work.dir``,
 or below the checkpoint folder when that setting is absent.
 """
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -44,6 +45,10 @@ def checkpoint_dir(spark: SparkSession) -> str:
     d = spark.sparkContext.getCheckpointDir()
     if not d:
         d = spark.conf.get("spark.checkpoint.dir", None)
+        if not d and spark.sparkContext.master.startswith("local"):
+            # In local mode one machine runs every task, so a new folder of its
+            # own is shared by all of them; a cluster must name a shared one.
+            d = tempfile.mkdtemp(prefix="auditlens-checkpoints-")
         if d:
             spark.sparkContext.setCheckpointDir(d)
             d = spark.sparkContext.getCheckpointDir()
