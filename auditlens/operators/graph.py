@@ -145,18 +145,25 @@ def reach_with_chain(sources: DataFrame, jumps: JumpTables, exact_depth: bool =
 def _close_over_merges(state: DataFrame, jumps: JumpTables, exact_depth: bool) -> DataFrame:
     """Add what merge edges reach until nothing new (or, with ``exact_depth``, nothing closer) appears.
 
-    Before each round a small job checks whether any merge parent would be
-    new or closer; the full round runs only when one would.
+    Semi-naive rounds: only the merge-parent entries that are new (or closer)
+    are pushed down their first-parent chains, then merged into the state
+    with a minimum per (source, commit).  ``state`` stays closed under
+    first-parent descent, so a round costs the size of its new entries, not
+    of everything reached so far.
     """
+    keys = ["repo_name", "source", "node"]
     for _ in range(MAX_MERGE_ROUNDS):
-        entries = state.join(jumps.other_edges, ["repo_name", "node"]).select(
-            "repo_name", "source", F.col("parent").alias("node"), (F.col("dist") + 1).alias("dist")
+        entries = (
+            state.join(jumps.other_edges, ["repo_name", "node"])
+            .groupBy("repo_name", "source", F.col("parent").alias("node"))
+            .agg((F.min("dist") + 1).alias("dist"))
         )
-        known = state.select("repo_name", "source", "node", F.col("dist").alias("known"))
-        news = entries.join(known, ["repo_name", "source", "node"], "left")
+        known = state.select(*keys, F.col("dist").alias("known"))
+        news = entries.join(known, keys, "left")
         news = news.filter(F.col("known").isNull() | ((F.col("dist") < F.col("known")) if exact_depth else F.lit(False)))
+        news = materialize(news.select(*keys, "dist"), "reach-entries")
         if news.isEmpty():
             return state
-        state = materialize(descend(_spread(state, jumps.other_edges, "parent", 1), jumps), "reach")
+        grown = descend(news, jumps).unionByName(state.select(*keys, "dist"))
+        state = materialize(grown.groupBy(*keys).agg(F.min("dist").alias("dist")), "reach")
     raise RuntimeError("commit graph walk did not converge")
-

@@ -75,7 +75,7 @@ def class_weight(train: DataFrame) -> DataFrame:
     return train.agg(
         F.count_if(F.col("label") == 0).alias("n_negative"),
         F.count_if(F.col("label") == 1).alias("n_positive"),
-    ).withColumn("weight", F.col("n_negative") / F.col("n_positive"))
+    ).withColumn("weight", F.try_divide(F.col("n_negative").cast("double"), F.col("n_positive")))
 
 
 def checked_class_weight(train: DataFrame) -> float:

@@ -8,7 +8,7 @@ from datetime import timezone
 import pytest
 
 from auditlens.plans import jobs
-from tests import reference_impl as ref
+from tests import brute_force as ref
 
 
 def _rows(spark, path, cols):
