@@ -123,6 +123,32 @@ def cve_products(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+# DuckDB statement of cve_products: vendor-listed names, else the product field of
+# vulnerable CPE strings (a node's own matches, then its children's).
+CVE_PRODUCTS_SQL = """
+SELECT feed_file, item_pos, id,
+       CASE WHEN len(listed) > 0 THEN listed ELSE from_cpe END AS affected_products
+FROM (
+  SELECT feed_file, item_pos, cve.CVE_data_meta.ID AS id,
+         flatten(list_transform(coalesce(cve.affects.vendor.vendor_data, []),
+                 lambda v: list_transform(coalesce(v.product.product_data, []),
+                                          lambda p: coalesce(p.product_name, 'N/A')))) AS listed,
+         list_filter(
+           list_transform(
+             list_filter(
+               flatten(list_transform(coalesce(configurations.nodes, []),
+                       lambda n: list_concat(coalesce(n.cpe_match, []),
+                                             flatten(list_transform(coalesce(n.children, []),
+                                                                    lambda ch: coalesce(ch.cpe_match, [])))))),
+               lambda m: coalesce(m.vulnerable, false)),
+             lambda m: string_split(m.cpe23Uri, ':')[5]),
+           lambda x: x IS NOT NULL) AS from_cpe
+  FROM nvd_items
+)
+WHERE id IS NOT NULL AND id <> ''
+"""
+
+
 def cve_table_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """The CVE table, written as a new version of the cves table and read back."""
     spark = prepare(spark)
@@ -131,6 +157,29 @@ def cve_table_build(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+# DuckDB statement of the CVE table: the fields of the last item per id in
+# (feed_file, item_pos) order, with the publication time parsed as UTC.
+CVE_TABLE_SQL = f"""
+SELECT id, description, published_date, last_modified_date, cvss_v2_score, cvss_v2_severity,
+       cvss_v3_score, cvss_v3_severity, cwe_id, affected_products,
+       try_strptime(replace(published_date, 'Z', '+00:00'),
+                    ['%Y-%m-%dT%H:%M%z', '%Y-%m-%dT%H:%M:%S%z', '%Y-%m-%dT%H:%M:%S.%f%z']) AS published_at
+FROM (
+  SELECT i.*, p.affected_products,
+         coalesce(i.cve.description.description_data[1].value, '') AS description,
+         i.publishedDate AS published_date, i.lastModifiedDate AS last_modified_date,
+         i.impact.baseMetricV2.cvssV2.baseScore AS cvss_v2_score,
+         i.impact.baseMetricV2.severity AS cvss_v2_severity,
+         i.impact.baseMetricV3.cvssV3.baseScore AS cvss_v3_score,
+         coalesce(i.impact.baseMetricV3.cvssV3.baseSeverity, i.impact.baseMetricV3.cvssV3.severity) AS cvss_v3_severity,
+         coalesce(i.cve.problemtype.problemtype_data[1].description[1].value, 'N/A') AS cwe_id,
+         p.id AS id
+  FROM nvd_items i JOIN ({CVE_PRODUCTS_SQL}) p USING (feed_file, item_pos)
+  QUALIFY row_number() OVER (PARTITION BY p.id ORDER BY i.feed_file DESC, i.item_pos DESC) = 1
+)
+"""
+
+
 def cve_table_compat(spark: SparkSession, data_dir: str) -> DataFrame:
     return cv.cve_table(tb.nvd_items(prepare(spark), data_dir), compat=True).select(*CVE_COLUMNS)
 
@@ -167,6 +216,18 @@ def project_cve_match(spark: SparkSession, data_dir: str) -> DataFrame:
     return DatasetBuild(spark, data_dir).matches
 
 
+# DuckDB statement of the alias match: an alias equals a product, ignoring ASCII
+# case only.
+PROJECT_CVE_MATCH_SQL = f"""
+SELECT DISTINCT r.repo_name, c.id, c.published_at
+FROM ({CVE_TABLE_SQL}) c,
+     (SELECT repo_name, unnest(aliases) AS alias FROM repositories) r
+WHERE list_contains(
+        list_transform(c.affected_products, lambda x: translate(x, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')),
+        translate(r.alias, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'))
+"""
+
+
 def project_cve_match_compat(spark: SparkSession, data_dir: str) -> DataFrame:
     b = DatasetBuild(spark, data_dir)
     return cv.project_cves_compat(b.cves, b.repositories)
@@ -637,10 +698,18 @@ def score_valid_requests(model, validated: DataFrame) -> DataFrame:
 
 
 def request_scoring(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
-    """Score every valid request with the saved model of ``model_dir`` (default: this folder's)."""
+    """Score every valid request with the saved risk model.
+
+    With ``model_dir`` the model trained on that data folder must already be
+    saved; a missing one fails with a message naming its path instead of
+    giving scores.  Without it, this folder's model is used, trained and saved
+    first (as risk_model_train does) when none is saved yet.
+    """
     spark = prepare(spark)
-    study = RiskModelStudy(DatasetBuild(spark, model_dir or data_dir))
-    model = study.model
+    if model_dir is not None:
+        model = md.load(RiskModelStudy(DatasetBuild(spark, model_dir)).model_path)
+    else:
+        model = RiskModelStudy(DatasetBuild(spark, data_dir)).model
     return score_valid_requests(model, rq.validate(tb.score_requests(spark, data_dir)))
 
 

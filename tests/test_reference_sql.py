@@ -15,6 +15,9 @@ PAIRS = {
     "cve_core_fields": (jobs.cve_core_fields, jobs.CVE_CORE_FIELDS_SQL),
     "cve_weakness": (jobs.cve_weakness, jobs.CVE_WEAKNESS_SQL),
     "cve_cvss": (jobs.cve_cvss, jobs.CVE_CVSS_SQL),
+    "cve_products": (jobs.cve_products, jobs.CVE_PRODUCTS_SQL),
+    "cve_table_build": (jobs.cve_table_build, jobs.CVE_TABLE_SQL),
+    "project_cve_match": (jobs.project_cve_match, jobs.PROJECT_CVE_MATCH_SQL),
     "main_branch_pick": (jobs.main_branch_pick, jobs.MAIN_BRANCH_SQL),
     "commit_reachability": (jobs.commit_reachability, jobs.COMMIT_REACHABILITY_SQL),
     "history_bounds": (jobs.history_bounds, jobs.HISTORY_BOUNDS_SQL),
