@@ -91,19 +91,67 @@ def _like_pattern(alias: F.Column) -> F.Column:
     return F.concat(F.lit('%"'), escaped, F.lit('"%'))
 
 
+# Aliases holding '%' are tested by a broadcast pattern loop; this many at most.
+MAX_BROADCAST_PATTERNS = 10_000
+
+
+def _quoted_spans(text: DataFrame) -> DataFrame:
+    """(id, published_at, n, span): the text between every two quotes of products_text, n its length."""
+    quotes = F.expr("filter(sequence(1, greatest(length(products_text), 1)), i -> substring(products_text, i, 1) = '\"')")
+    pairs = F.expr(
+        "flatten(transform(q, i -> transform(filter(q, j -> j > i), j -> named_struct('s', i + 1, 'n', j - i - 1))))"
+    )
+    spans = text.select("id", "published_at", "products_text", quotes.alias("q")).select(
+        "id", "published_at", "products_text", F.explode(pairs).alias("p")
+    )
+    return spans.select(
+        "id", "published_at", F.col("p.n").alias("n"), F.expr("substring(products_text, p.s, p.n)").alias("span")
+    )
+
+
+def _wildcard_matches(text: DataFrame, aliases: DataFrame) -> DataFrame:
+    """Matches of aliases without '%' as equi-joins.
+
+    ``%"alias"%`` with '_' as the only wildcard matches exactly when some span
+    between two quotes of the text has the alias's length and equals the alias
+    once the span's characters at the alias's '_' positions are replaced by
+    '_'.  Spans meet only the few wildcard shapes (masks) of their length, then
+    join the aliases on (length, mask, masked span): no pattern is tested
+    against every row.
+    """
+    shaped = aliases.select(
+        "repo_name",
+        "alias",
+        F.length("alias").alias("n"),
+        F.regexp_replace("alias", "[^_]", ".").alias("mask"),
+    )
+    masks = shaped.select("n", "mask").distinct()
+    masked = F.expr("array_join(zip_with(split(span, ''), split(mask, ''), (c, m) -> if(m = '_', '_', c)), '')")
+    cands = _quoted_spans(text).join(masks, "n").select("id", "published_at", "n", "mask", masked.alias("alias"))
+    return cands.join(shaped, ["n", "mask", "alias"]).select("repo_name", "id", "published_at")
+
+
 def project_cves_compat(cves: DataFrame, repositories: DataFrame) -> DataFrame:
     """(repo_name, id, published_at) by the original text pattern on the JSON product list.
 
-    The pattern needs a non-equi join; the alias side is one row per
-    repository alias, so it is broadcast and each CVE row is tested against
-    it in its own task.
+    The original tests ``products_json LIKE '%"alias"%'`` ignoring ASCII case,
+    so '_' in an alias matches any one character.  Aliases without '%' are
+    matched by equi-joins (``_wildcard_matches``); the rare ones holding '%'
+    by a broadcast pattern loop, after checking that they are few.
     """
-    aliases = repo_aliases(repositories).select(
-        "repo_name", _like_pattern(cf.ascii_lower(F.col("alias"))).alias("pattern")
-    ).distinct()
+    aliases = repo_aliases(repositories).select("repo_name", cf.ascii_lower(F.col("alias")).alias("alias")).distinct()
     text = cves.select("id", "published_at", cf.ascii_lower(F.to_json("affected_products")).alias("products_text"))
-    matched = text.join(F.broadcast(aliases), F.expr("products_text LIKE pattern"))
-    return matched.select("repo_name", "id", "published_at").dropDuplicates(["repo_name", "id"])
+    plain = aliases.filter(~F.col("alias").contains("%"))
+    matched = _wildcard_matches(text, plain)
+    percent = aliases.filter(F.col("alias").contains("%"))
+    n_percent = percent.count()
+    if n_percent > MAX_BROADCAST_PATTERNS:
+        raise ValueError(f"{n_percent} aliases contain '%': too many to test as patterns (at most {MAX_BROADCAST_PATTERNS})")
+    if n_percent:
+        patterns = percent.select("repo_name", _like_pattern(F.col("alias")).alias("pattern"))
+        looped = text.join(F.broadcast(patterns), F.expr("products_text LIKE pattern")).select("repo_name", "id", "published_at")
+        matched = matched.unionByName(looped)
+    return matched.dropDuplicates(["repo_name", "id"])
 
 
 def forward_label(

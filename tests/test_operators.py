@@ -165,3 +165,43 @@ def test_label_distribution_shares(spark):
     assert got == {0: (5, 5 / 6), 1: (1, 1 / 6)}
     by = {(r.repo_name, r.label): r.share for r in rp.label_distribution(df, ["repo_name"]).collect()}
     assert by == {("a", 0): 0.75, ("a", 1): 0.25, ("b", 0): 1.0}
+
+
+def _like(text: str, pattern: str) -> bool:
+    """SQL LIKE with '%' and '_' wildcards and no escape character."""
+    import re
+
+    rx = "".join(".*" if c == "%" else "." if c == "_" else re.escape(c) for c in pattern)
+    return re.fullmatch(rx, text, flags=re.S) is not None
+
+
+def test_compat_alias_match_brute_force(spark):
+    from auditlens.operators import cves as cv
+
+    # Made-up product lists and aliases, with wildcard characters in both.
+    products = [
+        ["hollow-kv"],
+        ["HollowXkv", "other"],
+        ["hollowkv"],
+        ["a_b", "zz"],
+        ["acb"],
+        ["x", "y"],
+        [],
+        ["pre-hollow_kv-post"],
+        ["50%off"],
+    ]
+    repos = [("r1", ["hollow_kv"]), ("r2", ["A_B", "a_b"]), ("r3", ["x\",\"y"]), ("r4", ["50%"]), ("r5", ["x"])]
+    cves = spark.createDataFrame(
+        [(f"CVE-{i}", None, p) for i, p in enumerate(products)], "id string, published_at timestamp, affected_products array<string>"
+    )
+    repositories = spark.createDataFrame(repos, "repo_name string, aliases array<string>")
+    got = {(r.repo_name, r.id) for r in cv.project_cves_compat(cves, repositories).collect()}
+    import json
+
+    want = set()
+    for i, p in enumerate(products):
+        text = json.dumps(p, separators=(",", ":"), ensure_ascii=False).lower()
+        for repo, aliases in repos:
+            if any(_like(text, f'%"{a.lower()}"%') for a in aliases):
+                want.add((repo, f"CVE-{i}"))
+    assert got == want
