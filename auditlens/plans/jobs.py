@@ -616,10 +616,17 @@ def risk_model_train(spark: SparkSession, data_dir: str) -> DataFrame:
     return study.test_predictions
 
 
-def risk_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every dataset row with the saved model and write the scored table."""
+def risk_scoring(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Score every dataset row with the saved model and write the scored table.
+
+    With ``model_dir`` the model saved for that data folder is loaded, and a
+    missing one fails with a message naming its path; without it, this
+    folder's model is used, trained and saved first when none is saved yet.
+    """
     spark = prepare(spark)
     study = RiskModelStudy(DatasetBuild(spark, data_dir))
+    if model_dir is not None:
+        study.__dict__["model"] = md.load(RiskModelStudy(DatasetBuild(spark, model_dir)).model_path)
     scored = study.scored.select(*KEY, "snapshot_date", "risk_score", "verdict")
     path = _out(spark, data_dir, "scored")
     scored.write.mode("overwrite").parquet(path)
