@@ -66,50 +66,14 @@ def snapshot_grid(bounds: DataFrame, interval_days: int = SNAPSHOT_INTERVAL_DAYS
     )
 
 
-def _break_ties(tied: DataFrame, graph: DataFrame, jumps: JumpTables) -> DataFrame:
-    """One commit per tied bucket: a candidate that no other candidate descends from.
-
-    Most ties are a commit and its own parent, settled by the parent lists
-    alone; only buckets still holding several candidates need a graph walk.
-    """
-    parents = graph.select("commit_hash", F.explode("parents").alias("parent"))
-    direct = (
-        tied.join(parents, "commit_hash")
-        .join(tied.select("repo_name", "bucket", F.col("commit_hash").alias("parent")), ["repo_name", "bucket", "parent"])
-        .select("repo_name", "bucket", F.col("parent").alias("commit_hash"))
-    )
-    left = tied.join(direct, ["repo_name", "bucket", "commit_hash"], "left_anti")
-    sizes = left.groupBy("repo_name", "bucket").agg(F.count("*").alias("n"))
-    left = left.join(sizes, ["repo_name", "bucket"])
-    settled = left.filter(F.col("n") == 1).select("repo_name", "commit_hash", "committed_at")
-    open_ = left.filter(F.col("n") > 1).select("repo_name", "bucket", "commit_hash", "committed_at")
-    if open_.isEmpty():
-        return settled
-    walks = reach(open_.select("repo_name", F.col("commit_hash").alias("source"), F.col("commit_hash").alias("node")), jumps)
-    src = open_.select("repo_name", "bucket", F.col("commit_hash").alias("source"))
-    dominated = (
-        walks.filter(F.col("node") != F.col("source"))
-        .join(src, ["repo_name", "source"])
-        .select("repo_name", "bucket", F.col("node").alias("commit_hash"))
-    )
-    undominated = open_.join(dominated, ["repo_name", "bucket", "commit_hash"], "left_anti")
-    picked = undominated.groupBy("repo_name", "bucket").agg(F.min(F.struct("commit_hash", "committed_at")).alias("p"))
-    return settled.unionByName(
-        picked.select("repo_name", F.col("p.commit_hash").alias("commit_hash"), F.col("p.committed_at").alias("committed_at"))
-    )
-
-
-def snapshot_asof(
-    history: DataFrame, bounds: DataFrame, jumps: JumpTables, graph: DataFrame, interval_days: int = SNAPSHOT_INTERVAL_DAYS
-) -> DataFrame:
-    """Latest main-history commit at or before each tick, each picked commit once.
+def asof_candidates(history: DataFrame, bounds: DataFrame, interval_days: int = SNAPSHOT_INTERVAL_DAYS) -> DataFrame:
+    """(repo_name, bucket, commit_hash, committed_at): the commits at the latest time of each bucket.
 
     A commit at time t belongs to bucket ceil((t - first_at) / interval); the
     tick of bucket b picks the bucket's latest commit, and an empty bucket is a
-    tick that would repeat an earlier pick.  So the picks are the latest commit
-    of every bucket up to the last tick: one partial aggregate, no range join.
-    Among commits sharing the latest time, a descendant wins over its
-    ancestor; remaining ties go to the smallest hash.
+    tick that would repeat an earlier pick.  So the picks are the latest
+    commit of every bucket up to the last tick: one partial aggregate, no
+    range join.  Several commits sharing the latest time are all candidates.
     """
     step_us = interval_days * MICROS_PER_DAY
     b = bounds.select("repo_name", F.unix_micros("first_at").alias("t0"), _tick_count(bounds, step_us).alias("last_tick"))
@@ -121,14 +85,34 @@ def snapshot_asof(
         "last_tick",
     ).filter(F.col("bucket") <= F.col("last_tick"))
     latest = c.groupBy("repo_name", "bucket").agg(F.max("committed_at").alias("committed_at"))
-    cands = c.join(latest, ["repo_name", "bucket", "committed_at"]).select("repo_name", "bucket", "commit_hash", "committed_at")
-    sizes = cands.groupBy("repo_name", "bucket").agg(F.count("*").alias("n"))
-    cands = cands.join(sizes, ["repo_name", "bucket"])
+    return c.join(latest, ["repo_name", "bucket", "committed_at"]).select("repo_name", "bucket", "commit_hash", "committed_at")
+
+
+def pick_snapshots(candidates: DataFrame, walks: DataFrame) -> DataFrame:
+    """One commit per bucket, as (repo_name, commit_hash, snapshot_at, snapshot_date).
+
+    Among candidates sharing a bucket's latest time, one that another
+    candidate descends from loses; remaining ties go to the smallest hash.
+    ``walks`` is (repo_name, source, node, dist) of every commit reachable
+    from each candidate, the same walk later stages use as the snapshots'
+    histories, so breaking ties costs joins and no walk of its own.
+    """
+    sizes = candidates.groupBy("repo_name", "bucket").agg(F.count("*").alias("n"))
+    cands = candidates.join(sizes, ["repo_name", "bucket"])
     single = cands.filter(F.col("n") == 1).select("repo_name", "commit_hash", "committed_at")
     tied = cands.filter(F.col("n") > 1).select("repo_name", "bucket", "commit_hash", "committed_at")
-    if not tied.isEmpty():
-        single = single.unionByName(_break_ties(tied, graph, jumps))
-    return single.select(
+    src = tied.select("repo_name", "bucket", F.col("commit_hash").alias("source"))
+    dominated = (
+        walks.filter(F.col("node") != F.col("source"))
+        .join(src, ["repo_name", "source"])
+        .select("repo_name", "bucket", F.col("node").alias("commit_hash"))
+    )
+    undominated = tied.join(dominated, ["repo_name", "bucket", "commit_hash"], "left_anti")
+    picked = undominated.groupBy("repo_name", "bucket").agg(F.min(F.struct("commit_hash", "committed_at")).alias("p"))
+    both = single.unionByName(
+        picked.select("repo_name", F.col("p.commit_hash").alias("commit_hash"), F.col("p.committed_at").alias("committed_at"))
+    )
+    return both.select(
         "repo_name",
         "commit_hash",
         F.col("committed_at").alias("snapshot_at"),

@@ -84,9 +84,23 @@ class DatasetBuild:
     def grid(self) -> DataFrame:
         return sn.snapshot_grid(self.bounds)
 
+    @cached_property
+    def asof_candidates(self) -> DataFrame:
+        """Commits at the latest time of each 90-day bucket (several when times tie)."""
+        return materialize(sn.asof_candidates(self.main_history, self.bounds), "asof-candidates")
+
+    @cached_property
+    def candidate_walks(self) -> tuple[DataFrame, DataFrame]:
+        """(first-parent chains, ancestor sets) of every candidate, from one walk.
+
+        The snapshots are a subset of the candidates, so the same walk breaks
+        ties between candidates and gives the snapshots' histories.
+        """
+        return hi.snapshot_walks(self.asof_candidates, self.jumps, exact_depth=False)
+
     @cached_property
     def snapshots(self) -> DataFrame:
-        return materialize(sn.snapshot_asof(self.main_history, self.bounds, self.jumps, self.graph), "snapshots")
+        return materialize(sn.pick_snapshots(self.asof_candidates, self.candidate_walks[1]), "snapshots")
 
     # -- CVEs and labels --------------------------------------------------
     @cached_property
@@ -116,7 +130,12 @@ class DatasetBuild:
     @cached_property
     def walks(self) -> tuple[DataFrame, DataFrame]:
         """(first-parent chains, ancestor sets) of the snapshots from one walk."""
-        return hi.snapshot_walks(self.labeled_snapshots, self.jumps, exact_depth=False)
+        picked = self.labeled_snapshots.select("repo_name", F.col("commit_hash").alias("source"))
+        chain, full = self.candidate_walks
+        return (
+            chain.join(picked, ["repo_name", "source"], "left_semi"),
+            full.join(picked, ["repo_name", "source"], "left_semi"),
+        )
 
     @cached_property
     def ancestors(self) -> DataFrame:
