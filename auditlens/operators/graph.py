@@ -161,9 +161,13 @@ def _close_over_merges(state: DataFrame, jumps: JumpTables, exact_depth: bool) -
         known = state.select(*keys, F.col("dist").alias("known"))
         news = entries.join(known, keys, "left")
         news = news.filter(F.col("known").isNull() | ((F.col("dist") < F.col("known")) if exact_depth else F.lit(False)))
-        news = materialize(news.select(*keys, "dist"), "reach-entries")
+        # The round's entries are read twice; they are cached, not written,
+        # since a lost block is recomputed from the written state in one join.
+        news = news.select(*keys, "dist").cache()
         if news.isEmpty():
+            news.unpersist()
             return state
         grown = descend(news, jumps).unionByName(state.select(*keys, "dist"))
         state = materialize(grown.groupBy(*keys).agg(F.min("dist").alias("dist")), "reach")
+        news.unpersist()
     raise RuntimeError("commit graph walk did not converge")

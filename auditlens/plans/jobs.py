@@ -208,7 +208,7 @@ def cve_export(spark: SparkSession, data_dir: str) -> DataFrame:
     spark = prepare(spark)
     rows = cv.export_rows(cv.cve_table(tb.nvd_items(spark, data_dir)))
     path = _out(spark, data_dir, "cve-export")
-    sinks.export_csv(rows.coalesce(1), path)
+    sinks.export_csv(rows, path)
     return rows
 
 
