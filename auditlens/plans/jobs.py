@@ -519,7 +519,8 @@ def metric_summary_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pct_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     ds = DatasetBuild(spark, data_dir).history_dataset
-    return sp.pct_rank(ds.select(*KEY, "lines_added"), "lines_added", "pct_lines_added")
+    ranked = sp.pct_rank(ds.select(*KEY, "lines_added"), "lines_added", "pct_lines_added")
+    return ranked.select(*KEY, "lines_added", "pct_lines_added")
 
 
 # -- static metrics ----------------------------------------------------------
