@@ -238,6 +238,15 @@ def cve_repo_year_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return m.groupBy("repo_name", F.year("published_at").alias("year")).agg(F.countDistinct("id").alias("n_cves"))
 
 
+# DuckDB statement of the per-repository, per-year CVE counts over the alias match.
+CVE_REPO_YEAR_COUNTS_SQL = f"""
+SELECT repo_name, CAST(year(published_at AT TIME ZONE 'UTC') AS INTEGER) AS year,
+       CAST(count(DISTINCT id) AS BIGINT) AS n_cves
+FROM ({PROJECT_CVE_MATCH_SQL})
+GROUP BY ALL
+"""
+
+
 # -- history, snapshots and labels ---------------------------------------
 
 

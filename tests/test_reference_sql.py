@@ -18,6 +18,7 @@ PAIRS = {
     "cve_products": (jobs.cve_products, jobs.CVE_PRODUCTS_SQL),
     "cve_table_build": (jobs.cve_table_build, jobs.CVE_TABLE_SQL),
     "project_cve_match": (jobs.project_cve_match, jobs.PROJECT_CVE_MATCH_SQL),
+    "cve_repo_year_counts": (jobs.cve_repo_year_counts, jobs.CVE_REPO_YEAR_COUNTS_SQL),
     "main_branch_pick": (jobs.main_branch_pick, jobs.MAIN_BRANCH_SQL),
     "commit_reachability": (jobs.commit_reachability, jobs.COMMIT_REACHABILITY_SQL),
     "history_bounds": (jobs.history_bounds, jobs.HISTORY_BOUNDS_SQL),
