@@ -436,6 +436,18 @@ def blob_line_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return hi.blob_lines(tb.blobs(prepare(spark), data_dir))
 
 
+# DuckDB statement of blob line counts: LF count plus one for an unterminated
+# last line; 0 for empty content or content that is not valid UTF-8.
+BLOB_LINE_COUNT_SQL = """
+SELECT blob_id,
+       CAST(CASE WHEN octet_length(content) = 0 OR try(decode(content)) IS NULL THEN 0
+                 ELSE length(decode(content)) - length(replace(decode(content), chr(10), ''))
+                      + CASE WHEN right(decode(content), 1) = chr(10) THEN 0 ELSE 1 END
+            END AS BIGINT) AS n_lines
+FROM (SELECT DISTINCT blob_id, content FROM blobs)
+"""
+
+
 def file_history_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return DatasetBuild(spark, data_dir).file_history
 
