@@ -432,6 +432,25 @@ def patch_line_counts_compat(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+# DuckDB statement of the original tool's counts: split at every line break
+# Python's splitlines honours, '+' lines not starting '+++' and '-' lines not
+# starting '---', reported reversed.
+PATCH_LINE_COUNTS_COMPAT_SQL = r"""
+SELECT repo_name, commit_hash, file_path,
+       CAST(len(list_filter(lines, lambda x: starts_with(x, '-') AND NOT starts_with(x, '---'))) AS BIGINT)
+         AS lines_added,
+       CAST(len(list_filter(lines, lambda x: starts_with(x, '+') AND NOT starts_with(x, '+++'))) AS BIGINT)
+         AS lines_deleted
+FROM (
+  SELECT repo_name, commit_hash, file_path,
+         CASE WHEN patch IS NULL THEN []
+              ELSE regexp_split_to_array(patch, '\r\n|[\n\r\x0b\x0c\x1c\x1d\x1e\x{85}\x{2028}\x{2029}]') END
+           AS lines
+  FROM (SELECT DISTINCT repo_name, commit_hash, file_path, patch FROM file_changes)
+)
+"""
+
+
 def blob_line_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return hi.blob_lines(tb.blobs(prepare(spark), data_dir))
 

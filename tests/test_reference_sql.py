@@ -25,6 +25,7 @@ PAIRS = {
     "snapshot_grid": (jobs.snapshot_grid, jobs.SNAPSHOT_GRID_SQL),
     "source_file_filter": (jobs.source_file_filter, jobs.SOURCE_FILE_FILTER_SQL),
     "patch_line_counts": (jobs.patch_line_counts, jobs.PATCH_LINE_COUNTS_SQL),
+    "patch_line_counts_compat": (jobs.patch_line_counts_compat, jobs.PATCH_LINE_COUNTS_COMPAT_SQL),
     "blob_line_count": (jobs.blob_line_count, jobs.BLOB_LINE_COUNT_SQL),
 }
 
