@@ -91,7 +91,9 @@ def change_facts(changes: DataFrame, commits: DataFrame, blob_lines: DataFrame,
         "commit_hash", "author_email", "committed_at", (F.size("parents") == 0).alias("is_root")
     )
     rows = changes.select("repo_name", "commit_hash", "file_path", "blob_id", "patch").join(info, "commit_hash")
-    rows = rows.join(blob_lines, "blob_id", "left")
+    # Only root commits read their blob's lines, so only those blobs are counted.
+    root_blobs = rows.filter(F.col("is_root")).select("blob_id").distinct()
+    rows = rows.join(blob_lines.join(root_blobs, "blob_id", "left_semi"), "blob_id", "left")
     if compat:
         added, deleted = tx.patch_minus_compat(F.col("patch")), tx.patch_plus_compat(F.col("patch"))
     else:
