@@ -17,6 +17,7 @@ At a similarity of 0.85 a pair shares no band with probability 8e-6.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -56,12 +57,11 @@ def shingle_sets(texts: pa.Array) -> list[np.ndarray]:
 
 def sketch(shingles: np.ndarray, size: int) -> np.ndarray:
     """Fill ``size`` coordinates from a non-empty set of hashes, round by round."""
-    edges = (np.arange(size, dtype=object) * (1 << 64) // size).astype(np.uint64) if size not in _EDGES else _EDGES[size]
-    _EDGES[size] = edges
+    edges = _edges(size)
     out = np.zeros(size, dtype=np.uint64)
     empty = np.ones(size, dtype=bool)
     for turn in range(2 * size):
-        thrown = shingles if turn == 0 else mix(shingles + np.uint64(turn) * _SEED)
+        thrown = shingles if turn == 0 else mix(shingles + np.uint64(turn * int(_SEED) % (1 << 64)))
         if turn < size:
             thrown = np.sort(thrown) if turn else thrown
             at = np.searchsorted(thrown, edges)
@@ -77,7 +77,10 @@ def sketch(shingles: np.ndarray, size: int) -> np.ndarray:
     return out
 
 
-_EDGES: dict[int, np.ndarray] = {}
+@lru_cache(maxsize=4)
+def _edges(size: int) -> np.ndarray:
+    """Smallest hash of each coordinate, when the hash range is cut into ``size`` equal parts."""
+    return np.array([k * (1 << 64) // size for k in range(size)], dtype=np.uint64)
 
 
 def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
