@@ -17,6 +17,7 @@ from auditlens.llm import repeated_lines as rl
 from auditlens.llm import repeated_passages as rp
 from auditlens.llm import secrets as se
 from auditlens.llm import token_counts as tc
+from auditlens.session import materialize
 from auditlens.sources.tables import read_table
 
 
@@ -92,5 +93,6 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's text without lines that repeat an earlier one, and how many went."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    marks = rl.repeated_lines(docs)
-    return rl.without_lines(docs, marks).join(marks.drop("removed"), "doc_id")
+    marks = materialize(rl.repeated_lines(docs), "line-marks")
+    counts = marks.select("doc_id", "n_lines", "n_removed")
+    return rl.without_lines(docs, marks).join(counts, "doc_id")

@@ -17,6 +17,9 @@ from pyspark.sql import functions as F
 from auditlens.llm.columns import SPACE, let, whole, words
 from auditlens.session import materialize
 
+# Most line keys that are sent to every executor, 8 bytes each; more are joined by a shuffle.
+BROADCAST_KEYS = 500_000
+
 
 def _segment(size: Column, number: int, segments: int) -> tuple[Column, Column]:
     """First character (from 1) and length of a segment of a line; the last segments are one longer where needed."""
@@ -32,7 +35,7 @@ def segment_keys(line: Column, edits: int) -> Column:
     keys = []
     for number in range(edits + 1):
         start, length = _segment(size, number, edits + 1)
-        keys.append(F.xxhash64(size, F.lit(number), F.substr(line, start, length)))
+        keys.append(_short(F.xxhash64(size, F.lit(number), F.substr(line, start, length))))
     return F.array(*keys)
 
 
@@ -48,19 +51,21 @@ def lookup_keys(line: Column, edits: int) -> Column:
         for number in range(edits + 1):
             start, length = _segment(size, number, edits + 1)
             first, last = max(-number, shorter - (edits - number)), min(number, shorter + edits - number)
-            keys += [F.xxhash64(size, F.lit(number), F.substr(line, start + move, length)) for move in range(first, last + 1)]
+            keys += [_short(F.xxhash64(size, F.lit(number), F.substr(line, start + move, length))) for move in range(first, last + 1)]
     return F.array(*keys)
 
 
+def _short(key: Column) -> Column:
+    """40 bits of a key: the rare wrong match is sorted out later, and each row is shorter."""
+    return F.shiftrightunsigned(key, 24)
+
+
 def _word_parity(line: Column) -> Column:
-    """One bit flipped for every word; an edit changes three words at most, and so three bits."""
-    # A shift by a column is not to be had, so the bit comes from an array of all 64.
-    bits = F.array(*(F.lit(1 << k if k < 63 else -(1 << 63)).cast("long") for k in range(64)))
+    """One of 24 bits flipped for every word; an edit changes three words at most, and so three bits."""
+    # A shift by a column is not to be had, so the bit comes from an array of all 24.
     return let(
-        bits,
-        lambda b: F.aggregate(
-            words(line), F.lit(0).cast("long"), lambda a, w: a.bitwiseXOR(F.element_at(b, F.pmod(F.hash(w), F.lit(64)) + 1))
-        ),
+        F.array(*(F.lit(1 << k) for k in range(24))),
+        lambda bits: F.aggregate(words(line), F.lit(0), lambda a, w: a.bitwiseXOR(F.element_at(bits, F.pmod(F.hash(w), F.lit(24)) + 1))),
     )
 
 
@@ -75,6 +80,8 @@ def _near_lines(lines: DataFrame, edits: int, min_chars: int) -> DataFrame:
     found = index.join(lookup, (index.segment == lookup.segment) & (F.col("key") != F.col("other")) & close)
     pairs = materialize(found.select(F.least("key", "other").alias("a"), F.greatest("key", "other").alias("b")).distinct(), "line-pairs")
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
+    if wanted.count() <= BROADCAST_KEYS:  # so the texts of all other lines needn't be shuffled
+        wanted = F.broadcast(wanted)
     texts = materialize(long.select("key", "line").join(wanted, "key", "left_semi").dropDuplicates(["key"]), "line-texts")
     left = texts.select(F.col("key").alias("a"), F.col("line").alias("line_a"))
     right = texts.select(F.col("key").alias("b"), F.col("line").alias("line_b"))
