@@ -4,7 +4,7 @@ A line within ``edits`` edits of another shares one of its ``edits + 1``
 segments with it unchanged, at nearly the same place.  So each line is indexed
 by its segments, keyed by the line's length, and looked up with the substrings
 that a segment of an equally long or slightly shorter line could match.  A
-parity mask of the words drops most chance matches inside the join, and the
+parity mask of the letters drops most chance matches inside the join, and the
 banded edit distance decides.  Only hashes are shuffled for this; the texts of
 candidate lines are fetched afterwards.
 """
@@ -14,11 +14,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from auditlens.llm.columns import SPACE, let, whole, words
+from auditlens.llm.columns import SPACE, let, whole
 from auditlens.session import materialize
 
 # Most line keys that are sent to every executor, 8 bytes each; more are joined by a shuffle.
 BROADCAST_KEYS = 500_000
+COMMON_LINES = 200_000
 
 
 def _segment(size: Column, number: int, segments: int) -> tuple[Column, Column]:
@@ -60,23 +61,38 @@ def _short(key: Column) -> Column:
     return F.shiftrightunsigned(key, 24)
 
 
-def _word_parity(line: Column) -> Column:
-    """One of 24 bits flipped for every word; an edit changes three words at most, and so three bits."""
-    # A shift by a column is not to be had, so the bit comes from an array of all 24.
+def _letter_parity(line: Column) -> Column:
+    """One of 32 bits flipped for every character; an edit changes two characters at most, and so two bits."""
+    # A shift by a column is not to be had, so the bit comes from an array of all 32.
     return let(
-        F.array(*(F.lit(1 << k) for k in range(24))),
-        lambda bits: F.aggregate(words(line), F.lit(0), lambda a, w: a.bitwiseXOR(F.element_at(bits, F.pmod(F.hash(w), F.lit(24)) + 1))),
+        F.array(*(F.lit(1 << k).cast("long") for k in range(32))),
+        lambda bits: F.aggregate(
+            F.split(line, ""), F.lit(0).cast("long"), lambda a, c: a.bitwiseXOR(F.element_at(bits, F.pmod(F.ascii(c), F.lit(32)) + 1))
+        ),
     )
 
 
-def _near_lines(lines: DataFrame, edits: int, min_chars: int) -> DataFrame:
+def _near_lines(lines: DataFrame, first: DataFrame, edits: int, min_chars: int) -> DataFrame:
     """(a, b): keys of different lines within ``edits`` edits, each pair once."""
-    long = lines.filter(F.length("line") >= min_chars).select("key", "line", _word_parity(F.col("line")).alias("parity"))
-    index = long.select(F.explode(segment_keys(F.col("line"), edits)).alias("segment"), "key", "parity").distinct()
-    lookup = long.select(
-        F.explode(F.array_distinct(lookup_keys(F.col("line"), edits))).alias("segment"), F.col("key").alias("other"), F.col("parity").alias("its")
-    ).distinct()
-    close = F.bit_count(F.col("parity").bitwiseXOR(F.col("its"))) <= 3 * edits
+    # Of the commonest lines only the first copy is looked up.  At most
+    # COMMON_LINES lines can be this common, whatever the number of lines.
+    total = first.agg(F.sum("n")).first()[0] or 0
+    common = first.filter(F.col("n") > total / COMMON_LINES).select("key", "first")
+    once = lines.join(F.broadcast(common), "key", "left").filter("first is null or first = struct(doc_id, at)")
+    long = once.filter(F.length("line") >= min_chars).select("key", "line")
+    parity = _letter_parity(F.col("line"))
+
+    def dealt(rows: DataFrame) -> DataFrame:
+        """Together by segment, as the join needs them, and then without the copies that are left."""
+        return rows.repartition("segment").distinct()
+
+    index = dealt(long.select(F.explode(segment_keys(F.col("line"), edits)).alias("segment"), "key", parity.alias("parity")))
+    lookup = dealt(
+        long.select(
+            F.explode(F.array_distinct(lookup_keys(F.col("line"), edits))).alias("segment"), F.col("key").alias("other"), parity.alias("its")
+        )
+    )
+    close = F.bit_count(F.col("parity").bitwiseXOR(F.col("its"))) <= 2 * edits
     found = index.join(lookup, (index.segment == lookup.segment) & (F.col("key") != F.col("other")) & close)
     pairs = materialize(found.select(F.least("key", "other").alias("a"), F.greatest("key", "other").alias("b")).distinct(), "line-pairs")
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
@@ -107,7 +123,7 @@ def repeated_lines(docs: DataFrame, edits: int = 2, min_chars: int = 20, copy_sh
     )
     places = materialize(lines.select("key", "doc_id", "at", F.length("line").alias("chars")), "line-places")
     first = places.groupBy("key").agg(F.min(F.struct("doc_id", "at")).alias("first"), F.count("*").alias("n"))
-    near = _near_lines(lines, edits, min_chars)
+    near = _near_lines(lines, first, edits, min_chars)
     begun = first.select("key", "first")
     late = (
         near.join(begun.select(F.col("key").alias("a"), F.col("first").alias("first_a")), "a")
