@@ -80,18 +80,15 @@ def _near_lines(lines: DataFrame, first: DataFrame, edits: int, min_chars: int)
     common = first.filter(F.col("n") > total / COMMON_LINES).select("key", "first")
     once = lines.join(F.broadcast(common), "key", "left").filter("first is null or first = struct(doc_id, at)")
     long = once.filter(F.length("line") >= min_chars).select("key", "line")
-    parity = _letter_parity(F.col("line"))
 
-    def dealt(rows: DataFrame) -> DataFrame:
-        """Together by segment, as the join needs them, and then without the copies that are left."""
-        return rows.repartition("segment").distinct()
+    def dealt(keys: Column) -> DataFrame:
+        """A row for each segment key, dealt out by it as the join needs them, and without the copies that are left."""
+        # The parity is a column before the keys are spread over rows, or each row would compute it again.
+        rows = long.select(keys.alias("keys"), "key", _letter_parity(F.col("line")).alias("parity"))
+        return rows.select(F.explode("keys").alias("segment"), "key", "parity").repartition("segment").distinct()
 
-    index = dealt(long.select(F.explode(segment_keys(F.col("line"), edits)).alias("segment"), "key", parity.alias("parity")))
-    lookup = dealt(
-        long.select(
-            F.explode(F.array_distinct(lookup_keys(F.col("line"), edits))).alias("segment"), F.col("key").alias("other"), parity.alias("its")
-        )
-    )
+    index = dealt(segment_keys(F.col("line"), edits))
+    lookup = dealt(F.array_distinct(lookup_keys(F.col("line"), edits))).select("segment", F.col("key").alias("other"), F.col("parity").alias("its"))
     close = F.bit_count(F.col("parity").bitwiseXOR(F.col("its"))) <= 2 * edits
     found = index.join(lookup, (index.segment == lookup.segment) & (F.col("key") != F.col("other")) & close)
     pairs = materialize(found.select(F.least("key", "other").alias("a"), F.greatest("key", "other").alias("b")).distinct(), "line-pairs")
