@@ -4,7 +4,7 @@ A line within ``edits`` edits of another shares one of its ``edits + 1``
 segments with it unchanged, at nearly the same place.  So each line is indexed
 by its segments, keyed by the line's length, and looked up with the substrings
 that a segment of an equally long or slightly shorter line could match.  A
-parity mask of the letters drops most chance matches inside the join, and the
+comparison of word and letter counts drops most chance matches inside the join, and the
 banded edit distance decides.  Only hashes are shuffled for this; the texts of
 candidate lines are fetched afterwards.
 """
@@ -14,12 +14,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from auditlens.llm.columns import SPACE, let, whole
+from auditlens.llm.columns import SPACE, let, whole, words
 from auditlens.session import materialize
 
 # Most line keys that are sent to every executor, 8 bytes each; more are joined by a shuffle.
 BROADCAST_KEYS = 500_000
 COMMON_LINES = 200_000
+LETTERS = "etaonisr"
 
 
 def _segment(size: Column, number: int, segments: int) -> tuple[Column, Column]:
@@ -61,17 +62,30 @@ def _short(key: Column) -> Column:
     return F.shiftrightunsigned(key, 24)
 
 
-def _letter_parity(line: Column) -> Column:
-    """One of 32 bits flipped for every character; an edit changes two characters at most, and so two bits."""
-    # A shift by a column is not to be had, so the bit comes from an array of all 32.
+def _word_parity(line: Column) -> Column:
+    """One of 24 bits flipped for every word; an edit changes three words at most, and so three bits."""
+    # A shift by a column is not to be had, so the bit comes from an array of all 24.
     return let(
-        F.array(*(F.lit(1 << k).cast("long") for k in range(32))),
-        lambda bits: F.aggregate(
-            F.split(line, ""), F.lit(0).cast("long"), lambda a, c: a.bitwiseXOR(F.element_at(bits, F.pmod(F.ascii(c), F.lit(32)) + 1))
-        ),
+        F.array(*(F.lit(1 << k) for k in range(24))),
+        lambda bits: F.aggregate(words(line), F.lit(0), lambda a, w: a.bitwiseXOR(F.element_at(bits, F.pmod(F.hash(w), F.lit(24)) + 1))),
     )
 
 
+def _letter_counts(line: Column) -> Column:
+    """Counts of some common letters, modulo 64, six bits each."""
+    count = lambda letter: (F.length(line) - F.length(F.replace(line, F.lit(letter), F.lit("")))) % 64
+    return sum((count(letter).cast("long") * (1 << 6 * k) for k, letter in enumerate(LETTERS)), F.lit(0).cast("long"))
+
+
+def _close(edits: int) -> Column:
+    """Whether the marks of two lines allow so few edits; an edit changes two letter counts by one at most."""
+    changed = F.lit(0)
+    for k in range(len(LETTERS)):
+        step = F.pmod(F.shiftright("letters", 6 * k) - F.shiftright("its_letters", 6 * k), F.lit(64))
+        changed = changed + F.least(step, 64 - step)
+    return (F.bit_count(F.col("parity").bitwiseXOR(F.col("its_parity"))) <= 3 * edits) & (changed <= 2 * edits)
+
+
 def _near_lines(lines: DataFrame, first: DataFrame, edits: int, min_chars: int) -> DataFrame:
     """(a, b): keys of different lines within ``edits`` edits, each pair once."""
     # Of the commonest lines only the first copy is looked up.  At most
@@ -83,14 +97,16 @@ def _near_lines(lines: DataFrame, first: DataFrame, edits: int, min_chars: int)
 
     def dealt(keys: Column) -> DataFrame:
         """A row for each segment key, dealt out by it as the join needs them, and without the copies that are left."""
-        # The parity is a column before the keys are spread over rows, or each row would compute it again.
-        rows = long.select(keys.alias("keys"), "key", _letter_parity(F.col("line")).alias("parity"))
-        return rows.select(F.explode("keys").alias("segment"), "key", "parity").repartition("segment").distinct()
+        # The marks are columns before the keys are spread over rows, or each row would compute them again.
+        line = F.col("line")
+        rows = long.select(keys.alias("keys"), "key", _word_parity(line).alias("parity"), _letter_counts(line).alias("letters"))
+        return rows.select(F.explode("keys").alias("segment"), "key", "parity", "letters").repartition("segment").distinct()
 
     index = dealt(segment_keys(F.col("line"), edits))
-    lookup = dealt(F.array_distinct(lookup_keys(F.col("line"), edits))).select("segment", F.col("key").alias("other"), F.col("parity").alias("its"))
-    close = F.bit_count(F.col("parity").bitwiseXOR(F.col("its"))) <= 2 * edits
-    found = index.join(lookup, (index.segment == lookup.segment) & (F.col("key") != F.col("other")) & close)
+    lookup = dealt(F.array_distinct(lookup_keys(F.col("line"), edits))).select(
+        "segment", F.col("key").alias("other"), F.col("parity").alias("its_parity"), F.col("letters").alias("its_letters")
+    )
+    found = index.join(lookup, (index.segment == lookup.segment) & (F.col("key") != F.col("other")) & _close(edits))
     pairs = materialize(found.select(F.least("key", "other").alias("a"), F.greatest("key", "other").alias("b")).distinct(), "line-pairs")
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
     if wanted.count() <= BROADCAST_KEYS:  # so the texts of all other lines needn't be shuffled
