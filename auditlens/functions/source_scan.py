@@ -231,7 +231,7 @@ def sniff_language(content: bytes | None) -> str:
     if content is None:
         return "other"
     b = bytes(content)
-    if b"\x00" in b[:4096]:
+    if b"\x00" in b:
         return "other"
     if _PY_HINT.search(b) and not _C_HINT.search(b):
         return "python"

@@ -24,7 +24,7 @@ def _count(lines: Column, pred) -> Column:
 def hunk_lines(patch: Column) -> Column:
     """Lines of a unified diff from its first '@@' line on, split at LF only."""
     at = F.locate("\n@@", patch)
-    body = F.when(patch.startswith("@@"), patch).when(at > 0, F.substring(patch, at + 1, 1 << 30)).otherwise(F.lit(""))
+    body = F.when(patch.startswith("@@"), patch).when(at > 0, F.substr(patch, at + 1)).otherwise(F.lit(""))
     return F.split(body, "\n")
 
 

@@ -34,9 +34,6 @@ from pyspark.sql import functions as F
 
 from auditlens.session import materialize
 
-# Safety bound on merge-entry rounds; histories converge in a handful.
-MAX_MERGE_ROUNDS = 64
-
 
 def parent_edges(graph: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split parent links into first-parent edges and the other edges.
@@ -152,7 +149,7 @@ def _close_over_merges(state: DataFrame, jumps: JumpTables, exact_depth: bool) -
     of everything reached so far.
     """
     keys = ["repo_name", "source", "node"]
-    for _ in range(MAX_MERGE_ROUNDS):
+    while True:  # ends, as each round adds commits of a finite graph
         entries = (
             state.join(jumps.other_edges, ["repo_name", "node"])
             .groupBy("repo_name", "source", F.col("parent").alias("node"))
@@ -170,4 +167,3 @@ def _close_over_merges(state: DataFrame, jumps: JumpTables, exact_depth: bool) -
         grown = descend(news, jumps).unionByName(state.select(*keys, "dist"))
         state = materialize(grown.groupBy(*keys).agg(F.min("dist").alias("dist")), "reach")
         news.unpersist()
-    raise RuntimeError("commit graph walk did not converge")

@@ -7,6 +7,8 @@ loss.  Saving the pipeline saves the feature names and order with it.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
@@ -86,11 +88,13 @@ def save(model: PipelineModel, path: str) -> str:
 
 
 def load(path: str) -> PipelineModel:
-    """Load a saved risk model; a missing or unreadable one fails with a clear message."""
+    """Load a saved risk model; a missing one fails with a clear message, any other fault as it is."""
     try:
         return PipelineModel.load(path)
     except Exception as e:  # Spark raises several types for a missing path
-        raise FileNotFoundError(f"no saved risk model at {path}: {e.__class__.__name__}") from None
+        if re.search("does not exist|PATH_NOT_FOUND", str(e)):
+            raise FileNotFoundError(f"no saved risk model at {path}") from None
+        raise
 
 
 def classification_report(predictions: DataFrame) -> DataFrame:
@@ -100,7 +104,7 @@ def classification_report(predictions: DataFrame) -> DataFrame:
     of (label, prediction) pairs feeds every figure; an undefined ratio is 0.
     """
     pairs = predictions.groupBy("label", "prediction").agg(F.count("*").alias("n"))
-    classes = pairs.select(F.col("label").alias("c")).union(pairs.select(F.col("prediction").alias("c"))).distinct()
+    classes = predictions.sparkSession.range(2).select(F.col("id").cast("int").alias("c"))
     per = classes.join(pairs, (pairs.label == classes.c) | (pairs.prediction == classes.c), "left").groupBy("c").agg(
         F.sum(F.when((F.col("label") == F.col("c")) & (F.col("prediction") == F.col("c")), F.col("n")).otherwise(0)).alias("tp"),
         F.sum(F.when(F.col("prediction") == F.col("c"), F.col("n")).otherwise(0)).alias("predicted"),

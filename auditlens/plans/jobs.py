@@ -2,7 +2,7 @@
 
 The data folder holds the raw tables as ``<name>.parquet``.  Jobs that must
 leave something behind (versioned CVE tables, datasets, models, exports)
-write below the session's work folder (``auditlens.work.dir``, else a folder
+write below the session's work folder (``spark.auditlens.work.dir``, else a folder
 under ``spark.checkpoint.dir``).
 """
 
@@ -681,7 +681,7 @@ def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scores of the test rows from the model in memory and from its saved and reloaded copy."""
     study = RiskModelStudy(DatasetBuild(spark, data_dir))
-    in_memory = study.model
+    in_memory = study.train()
     path = fresh_path(study.spark, "model-roundtrip")
     md.save(in_memory, path)
     reloaded = md.load(path)

@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 
 from auditlens.operators import model as md
 from auditlens.operators import sampling as sp
+from auditlens.operators.static import static_metrics
 from auditlens.plans.build import DatasetBuild
-from auditlens.schema import FEATURES, KEY
+from auditlens.schema import FEATURES, KEY, STATIC_FEATURES
 from auditlens.session import materialize, work_dir
 
 
@@ -41,7 +42,10 @@ class RiskModelStudy:
 
     @cached_property
     def dataset(self) -> DataFrame:
-        return materialize(self.build.history_dataset, "history-dataset")
+        """Rows of the history dataset with all eleven features; static ones are 0 where a file has no functions."""
+        static = static_metrics(self.build.dataset_tree_files, self.build.blobs).select(*KEY, *STATIC_FEATURES)
+        rows = self.build.history_dataset.join(static, KEY, "left").fillna(0, STATIC_FEATURES)
+        return materialize(rows, "model-dataset")
 
     @cached_property
     def split(self) -> DataFrame:

@@ -3,7 +3,7 @@
 Iterative jobs (the commit-graph walks) cut their lineage with reliable
 checkpoints in the folder the cluster names in ``spark.checkpoint.dir``.  Only
 a local-mode session without that setting gets a new folder of its own.  Job outputs that must be written
-(versioned tables, models, resumable datasets) go below ``auditlens.work.dir``,
+(versioned tables, models, resumable datasets) go below ``spark.auditlens.work.dir``,
 or below the checkpoint folder when that setting is absent.
 """
 
@@ -14,7 +14,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-WORK_DIR_CONF = "auditlens.work.dir"
+WORK_DIR_CONF = "spark.auditlens.work.dir"
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "auditlens") -> SparkSession:

@@ -1,79 +1,84 @@
 """Landed vulnerability feed files: decoding, validation and item extraction.
 
 A landed feed is one JSON document, usually gzip-compressed, holding a
-``CVE_Items`` array.  Decompression is the only step Spark has no built-in
-function for, so a small Arrow-batched helper turns each body into text (or an
-error message); parsing, validation and the item explosion run on Spark's JSON
-variant functions.  A bad file only marks its own row invalid.
+``CVE_Items`` array.  Each file is decoded where it lies and its items leave
+the task in batches as JSON text of their own, so a feed may be larger than
+Spark's variant type allows for one value.  A bad file only marks its own row
+invalid.
 """
 
 from __future__ import annotations
 
 import gzip
+import json
 import zlib
+from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 GZIP_MAGIC = b"\x1f\x8b"
+ITEM_BATCH = 2000
 
-DECODED_TYPE = T.StructType([T.StructField("text", T.StringType()), T.StructField("error", T.StringType())])
 
+def _no_constant(name: str) -> None:
+    raise ValueError(f"{name} is not JSON")
 
-def _decode(body) -> dict:
+
+def load_feed(body: bytes | None) -> tuple[dict | None, str | None]:
+    """(document, None) of a feed that is exactly one JSON object, or (None, error)."""
     if body is None:
-        return {"text": None, "error": "empty body"}
+        return None, "empty body"
     raw = bytes(body)
     try:
         if raw[:2] == GZIP_MAGIC:
             raw = gzip.decompress(raw)
-        return {"text": raw.decode("utf-8"), "error": None}
-    except (OSError, EOFError, zlib.error) as e:
-        return {"text": None, "error": f"gzip: {e}"}
+        text = raw.decode("utf-8")
     except UnicodeDecodeError as e:
-        return {"text": None, "error": f"utf-8: {e}"}
-
-
-@F.pandas_udf(DECODED_TYPE)
-def decode_body(body: pd.Series) -> pd.DataFrame:
-    return pd.DataFrame([_decode(b) for b in body], columns=["text", "error"])
+        return None, f"utf-8: {e}"
+    except (OSError, EOFError, zlib.error) as e:
+        return None, f"gzip: {e}"
+    if not text.strip():
+        return None, "empty document"
+    try:
+        doc = json.loads(text, parse_constant=_no_constant)
+    except (ValueError, RecursionError):
+        return None, "not valid JSON"
+    return (doc, None) if isinstance(doc, dict) else (None, "top-level value is not a JSON object")
 
 
-def parsed_feeds(feed_files: DataFrame) -> DataFrame:
-    """(feed_file, doc, error): the decoded document as a variant, or why it is invalid."""
-    dec = feed_files.select("feed_file", decode_body(F.col("body")).alias("d"))
-    doc = F.try_parse_json(F.col("d.text"))
-    is_object = F.startswith(F.schema_of_variant(doc), F.lit("OBJECT"))
-    error = (
-        F.when(F.col("d.error").isNotNull(), F.col("d.error"))
-        .when(F.length(F.trim(F.col("d.text"))) == 0, F.lit("empty document"))
-        .when(doc.isNull(), F.lit("not valid JSON"))
-        .when(~is_object, F.lit("top-level value is not a JSON object"))
-    )
-    return dec.select("feed_file", F.when(error.isNull(), doc).alias("doc"), error.alias("error"))
+def _listed(doc: dict) -> list:
+    items = doc.get("CVE_Items")
+    return items if isinstance(items, list) else []
 
 
 def feed_check(feed_files: DataFrame) -> DataFrame:
     """(feed_file, is_valid, n_items, error) for every landed file."""
-    p = parsed_feeds(feed_files)
-    items = F.try_variant_get(F.col("doc"), "$.CVE_Items", "array<variant>")
-    return p.select(
-        "feed_file",
-        F.col("error").isNull().alias("is_valid"),
-        F.when(F.col("error").isNull(), F.coalesce(F.size(items), F.lit(0))).cast("long").alias("n_items"),
-        "error",
-    )
+
+    def check(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for name, body in zip(batch["feed_file"], batch["body"]):
+                doc, error = load_feed(body)
+                n = pd.array([None if doc is None else len(_listed(doc))], dtype="Int64")
+                yield pd.DataFrame({"feed_file": [name], "is_valid": [error is None], "n_items": n, "error": [error]})
+
+    return feed_files.select("feed_file", "body").mapInPandas(check, "feed_file string, is_valid boolean, n_items long, error string")
 
 
 def feed_items(feed_files: DataFrame) -> DataFrame:
     """(feed_file, item_pos, item) for every CVE_Items entry of every valid file; item is a variant."""
-    p = parsed_feeds(feed_files).filter(F.col("error").isNull())
-    items = F.try_variant_get(F.col("doc"), "$.CVE_Items", "array<variant>")
-    return p.select("feed_file", F.posexplode(items).alias("item_pos", "item")).select(
-        "feed_file", F.col("item_pos").cast("long").alias("item_pos"), "item"
-    )
+
+    def extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for name, body in zip(batch["feed_file"], batch["body"]):
+                items = _listed(load_feed(body)[0] or {})
+                for begin in range(0, len(items), ITEM_BATCH):
+                    part = [json.dumps(x) for x in items[begin : begin + ITEM_BATCH]]
+                    yield pd.DataFrame({"feed_file": name, "item_pos": range(begin, begin + len(part)), "item": part})
+
+    found = feed_files.select("feed_file", "body").mapInPandas(extract, "feed_file string, item_pos long, item string")
+    return found.withColumn("item", F.try_parse_json("item"))
 
 
 def item_summary(items: DataFrame) -> DataFrame:

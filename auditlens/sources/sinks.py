@@ -58,13 +58,17 @@ def write_dataset(df: DataFrame, path: str) -> str:
 
 def export_csv(df: DataFrame, path: str) -> str:
     """Write one CSV file set with a header."""
-    df.write.mode("overwrite").option("header", True).csv(path)
+    (
+        df.write.mode("overwrite")
+        .options(header=True, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, escape='"')
+        .csv(path)
+    )
     return path
 
 
 def read_csv_by_name(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a CSV export by its header names (any column order) and cast to ``schema``."""
-    raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
+    raw = spark.read.options(header=True, inferSchema=False, multiLine=True, escape='"').csv(path)
     return raw.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 

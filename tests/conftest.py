@@ -19,7 +19,7 @@ def spark(tmp_path_factory):
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
-        .config("auditlens.work.dir", str(work / "work"))
+        .config("spark.auditlens.work.dir", str(work / "work"))
         .getOrCreate()
     )
     s.sparkContext.setCheckpointDir(str(work / "checkpoints"))
