@@ -20,7 +20,8 @@ from auditlens.session import materialize
 # Most line keys that are sent to every executor, 8 bytes each; more are joined by a shuffle.
 BROADCAST_KEYS = 500_000
 COMMON_LINES = 200_000
-LETTERS = "etaonisr"
+# Groups of characters that are counted together, each with a common letter.
+LETTERS = ["eq05", "tj16", "az27", "ox38", "nk49", "ivb", "syp", "rgf", "hwm", "dluc"]
 
 
 def _segment(size: Column, number: int, segments: int) -> tuple[Column, Column]:
@@ -72,13 +73,14 @@ def _word_parity(line: Column) -> Column:
 
 
 def _letter_counts(line: Column) -> Column:
-    """Counts of some common letters, modulo 64, six bits each."""
-    count = lambda letter: (F.length(line) - F.length(F.replace(line, F.lit(letter), F.lit("")))) % 64
-    return sum((count(letter).cast("long") * (1 << 6 * k) for k, letter in enumerate(LETTERS)), F.lit(0).cast("long"))
+    """Counts of the groups of letters, modulo 64, six bits each."""
+    one = lambda letter: F.length(line) - F.length(F.replace(line, F.lit(letter), F.lit("")))
+    count = lambda group: sum(map(one, group), F.lit(0)) % 64
+    return sum((count(group).cast("long") * (1 << 6 * k) for k, group in enumerate(LETTERS)), F.lit(0).cast("long"))
 
 
 def _close(edits: int) -> Column:
-    """Whether the marks of two lines allow so few edits; an edit changes two letter counts by one at most."""
+    """Whether the marks of two lines allow so few edits; an edit changes two counts by one at most."""
     changed = F.lit(0)
     for k in range(len(LETTERS)):
         step = F.pmod(F.shiftright("letters", 6 * k) - F.shiftright("its_letters", 6 * k), F.lit(64))
