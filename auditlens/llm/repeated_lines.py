@@ -4,17 +4,19 @@ A line within ``edits`` edits of another shares one of its ``edits + 1``
 segments with it unchanged, at nearly the same place.  So each line is indexed
 by its segments, keyed by the line's length, and looked up with the substrings
 that a segment of an equally long or slightly shorter line could match.  A
-comparison of word and letter counts drops most chance matches inside the join, and the
+comparison of letter counts drops most chance matches inside the join, and the
 banded edit distance decides.  Only hashes are shuffled for this; the texts of
 candidate lines are fetched afterwards.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from auditlens.llm.columns import SPACE, let, whole, words
+from auditlens.llm.columns import SPACE, let, whole
 from auditlens.session import materialize
 
 # Most line keys that are sent to every executor, 8 bytes each; more are joined by a shuffle.
@@ -63,29 +65,24 @@ def _short(key: Column) -> Column:
     return F.shiftrightunsigned(key, 24)
 
 
-def _word_parity(line: Column) -> Column:
-    """One of 24 bits flipped for every word; an edit changes three words at most, and so three bits."""
-    # A shift by a column is not to be had, so the bit comes from an array of all 24.
-    return let(
-        F.array(*(F.lit(1 << k) for k in range(24))),
-        lambda bits: F.aggregate(words(line), F.lit(0), lambda a, w: a.bitwiseXOR(F.element_at(bits, F.pmod(F.hash(w), F.lit(24)) + 1))),
-    )
-
-
 def _letter_counts(line: Column) -> Column:
     """Counts of the groups of letters, modulo 64, six bits each."""
-    one = lambda letter: F.length(line) - F.length(F.replace(line, F.lit(letter), F.lit("")))
-    count = lambda group: sum(map(one, group), F.lit(0)) % 64
-    return sum((count(group).cast("long") * (1 << 6 * k) for k, group in enumerate(LETTERS)), F.lit(0).cast("long"))
+    # Each letter is deleted from what the ones before have left, so later steps read less.
+    rest, counts = line, F.lit(0).cast("long")
+    for k, group in enumerate(LETTERS):
+        less = reduce(lambda text, letter: F.replace(text, F.lit(letter), F.lit("")), group, rest)
+        counts = counts + ((F.length(rest) - F.length(less)) % 64).cast("long") * (1 << 6 * k)
+        rest = less
+    return counts
 
 
 def _close(edits: int) -> Column:
-    """Whether the marks of two lines allow so few edits; an edit changes two counts by one at most."""
+    """Whether the letter counts of two lines allow so few edits; an edit changes two counts by one at most."""
     changed = F.lit(0)
     for k in range(len(LETTERS)):
         step = F.pmod(F.shiftright("letters", 6 * k) - F.shiftright("its_letters", 6 * k), F.lit(64))
         changed = changed + F.least(step, 64 - step)
-    return (F.bit_count(F.col("parity").bitwiseXOR(F.col("its_parity"))) <= 3 * edits) & (changed <= 2 * edits)
+    return changed <= 2 * edits
 
 
 def _near_lines(lines: DataFrame, first: DataFrame, edits: int, min_chars: int) -> DataFrame:
@@ -97,17 +94,23 @@ def _near_lines(lines: DataFrame, first: DataFrame, edits: int, min_chars: int)
     once = lines.join(F.broadcast(common), "key", "left").filter("first is null or first = struct(doc_id, at)")
     long = once.filter(F.length("line") >= min_chars).select("key", "line")
 
-    def dealt(keys: Column) -> DataFrame:
-        """A row for each segment key, dealt out by it as the join needs them, and without the copies that are left."""
-        # The marks are columns before the keys are spread over rows, or each row would compute them again.
-        line = F.col("line")
-        rows = long.select(keys.alias("keys"), "key", _word_parity(line).alias("parity"), _letter_counts(line).alias("letters"))
-        return rows.select(F.explode("keys").alias("segment"), "key", "parity", "letters").repartition("segment").distinct()
-
-    index = dealt(segment_keys(F.col("line"), edits))
-    lookup = dealt(F.array_distinct(lookup_keys(F.col("line"), edits))).select(
-        "segment", F.col("key").alias("other"), F.col("parity").alias("its_parity"), F.col("letters").alias("its_letters")
+    # Written once, as both sides of the join read it.
+    marked = materialize(
+        long.select(
+            "key",
+            segment_keys(F.col("line"), edits).alias("own"),
+            F.array_distinct(lookup_keys(F.col("line"), edits)).alias("sought"),
+            _letter_counts(F.col("line")).alias("letters"),
+        ),
+        "line-keys",
     )
+
+    def dealt(keys: str) -> DataFrame:
+        """A row for each segment key, dealt out by it as the join needs them, and without the copies that are left."""
+        return marked.select(F.explode(keys).alias("segment"), "key", "letters").repartition("segment").distinct()
+
+    index = dealt("own")
+    lookup = dealt("sought").select("segment", F.col("key").alias("other"), F.col("letters").alias("its_letters"))
     found = index.join(lookup, (index.segment == lookup.segment) & (F.col("key") != F.col("other")) & _close(edits))
     pairs = materialize(found.select(F.least("key", "other").alias("a"), F.greatest("key", "other").alias("b")).distinct(), "line-pairs")
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
