@@ -5,10 +5,11 @@ file with a single regular expression (comments and string literals first, so
 braces and keywords inside them are ignored) and reports every function with
 its lines of code, cyclomatic complexity and token count.
 
-* C and C++: a function is a brace block at file level whose opening brace
-  follows a parameter list ``name(...)`` (optionally followed by qualifiers
-  such as ``const``); it ends at the matching closing brace.  Code outside
-  any function is not counted.
+* C and C++: a function is a brace block at file level, or inside namespaces,
+  ``extern "C"`` blocks and classes, whose opening brace follows a parameter
+  list ``name(...)`` (optionally followed by qualifiers such as ``const`` and
+  by member initialisers); it ends at the matching closing brace.  Code
+  outside any function is not counted.
 * Python: a function runs from its ``def`` line to the last following code
   line indented deeper than the ``def``; a line belongs to the innermost
   function that contains it.
@@ -30,6 +31,8 @@ PY_DECISIONS = {"if", "elif", "for", "while", "except", "and", "or"}
 C_NOT_FUNCTIONS = {"if", "for", "while", "switch", "catch", "return", "sizeof", "do", "else", "defined"}
 # Words allowed between a parameter list and the function body.
 C_QUALIFIERS = {"const", "noexcept", "override", "final", "volatile", "throw", "mutable"}
+# Words that open a block which can hold functions.
+C_SCOPES = {"namespace", "extern", "class", "struct", "union"}
 
 _C_TOKEN = re.compile(
     r"""
@@ -76,32 +79,36 @@ def c_functions(text: str) -> list[tuple[str, int, int, int, int, int]]:
     """(name, start_line, end_line, nloc, complexity, token_count) of each C/C++ function."""
     toks = [t for t in _tokens(_C_TOKEN, text) if t[0] not in ("comment", "pre")]
     out = []
-    depth = 0
     i = 0
-    n = len(toks)
-    while i < n:
-        kind, val, line, _ = toks[i]
-        if val == "{" and kind == "op":
-            if depth == 0:
-                start = _c_signature_start(toks, i)
-                if start is not None:
-                    end = _matching_brace(toks, i)
-                    body = toks[start : end + 1]
-                    lines = set()
-                    for t in body:
-                        lines.update(range(t[2], t[3] + 1))
-                    complexity = 1 + sum(1 for t in body if t[1] in C_DECISIONS and t[0] in ("word", "op"))
-                    name = "".join(t[1] for t in toks[start : _open_paren(toks, start)])
-                    out.append((name, toks[start][2], body[-1][3], len(lines), complexity, len(body)))
-                    i = end + 1
-                    continue
-            depth += 1
-        elif val == "}" and kind == "op":
-            depth = max(0, depth - 1)
+    while i < len(toks):
+        if toks[i][:2] == ("op", "{"):
+            start = _c_signature_start(toks, i)
+            if start is not None:
+                end = _matching_brace(toks, i)
+                body = toks[start : end + 1]
+                lines = set()
+                for t in body:
+                    lines.update(range(t[2], t[3] + 1))
+                complexity = 1 + sum(1 for t in body if t[1] in C_DECISIONS and t[0] in ("word", "op"))
+                name = "".join(t[1] for t in toks[start : _open_paren(toks, start)])
+                out.append((name, toks[start][2], body[-1][3], len(lines), complexity, len(body)))
+                i = end
+            elif not _opens_scope(toks, i):
+                i = _matching_brace(toks, i)
         i += 1
     return out
 
 
+def _opens_scope(toks, brace: int) -> bool:
+    """Whether the block at a brace is a namespace, linkage block or class rather than an initialiser or enum."""
+    j = brace - 1
+    words = set()
+    while j >= 0 and toks[j][1] not in (";", "{", "}", "="):
+        words.add(toks[j][1])
+        j -= 1
+    return bool(words & C_SCOPES) and "enum" not in words and (j < 0 or toks[j][1] != "=")
+
+
 def _matching_brace(toks, i: int) -> int:
     depth = 0
     for j in range(i, len(toks)):
@@ -122,35 +129,52 @@ def _open_paren(toks, start: int) -> int:
     return j
 
 
-def _c_signature_start(toks, brace: int):
-    """Index of the function name token when the brace opens a function body."""
-    j = brace - 1
-    while j >= 0 and toks[j][0] == "word" and toks[j][1] in C_QUALIFIERS:
-        j -= 1
-    if j < 0 or toks[j][1] != ")":
-        return None
+def _opening(toks, close: int) -> int:
+    """Index of the bracket that the one at ``close`` closes, or -1."""
     depth = 0
-    while j >= 0:
-        v = toks[j][1]
-        if v == ")":
-            depth += 1
-        elif v == "(":
-            depth -= 1
+    for j in range(close, -1, -1):
+        if toks[j][0] == "op":
+            depth += (toks[j][1] in (")", "}")) - (toks[j][1] in ("(", "{"))
             if depth == 0:
-                break
-        elif v in (";", "{", "}"):
-            return None
+                return j
+    return -1
+
+
+def _before_qualifiers(toks, j: int) -> int:
+    while j >= 0 and toks[j][0] == "word" and toks[j][1] in C_QUALIFIERS:
         j -= 1
-    if j <= 0:
-        return None
-    name = toks[j - 1]
-    if name[0] != "word" or name[1] in C_NOT_FUNCTIONS:
-        return None
-    k = j - 1
-    # Qualified names such as Class::method start at the class name.
-    while k >= 2 and toks[k - 1][1] == "::" and toks[k - 2][0] == "word":
-        k -= 2
-    return k
+    return j
+
+
+def _c_signature_start(toks, brace: int):
+    """Index of the function name token when the brace opens a function body."""
+    j = _before_qualifiers(toks, brace - 1)
+    while j > 0 and toks[j][1] in (")", "}"):
+        name = _opening(toks, j) - 1
+        if name < 0:
+            return None
+        if toks[name][1] in C_QUALIFIERS:  # noexcept(...) or throw(...)
+            j = _before_qualifiers(toks, name - 1)
+            continue
+        if name > 0 and toks[name - 1][1] == "operator":
+            name -= 1
+        if toks[name][0] != "word" or toks[name][1] in C_NOT_FUNCTIONS:
+            return None
+        start = name - (name > 0 and toks[name - 1][1] == "~")
+        # Qualified names such as Class::method start at the class name.
+        while start >= 2 and toks[start - 1][1] == "::" and toks[start - 2][0] == "word":
+            start -= 2
+        before = toks[start - 1][1] if start else ""
+        if before == ",":  # a member initialiser, with others before it
+            j = start - 2
+            continue
+        if before == ":":  # the first one, unless the colon ends a label such as public
+            end = _before_qualifiers(toks, start - 2)
+            if end > 0 and toks[end][1] == ")":
+                j = end
+                continue
+        return start if toks[j][1] == ")" else None
+    return None
 
 
 def py_functions(text: str) -> list[tuple[str, int, int, int, int, int]]:
@@ -222,6 +246,8 @@ def scan(content: bytes | None, language: str) -> list[tuple[str, int, int, int,
     return []
 
 
+_PY_DEF = re.compile(rb"^[ \t]*(?:async[ \t]+)?def[ \t]+\w+[ \t]*\(", re.M)
+_C_DIRECTIVE = re.compile(rb"^[ \t]*#[ \t]*(?:include|define|ifn?def)\b", re.M)
 _PY_HINT = re.compile(rb"^[ \t]*(?:def|class)[ \t]+\w+[^\n]*:[ \t]*(?:#[^\n]*)?\r?$", re.M)
 _C_HINT = re.compile(rb"\)\s*\{|#include|;\s*$", re.M)
 
@@ -233,6 +259,8 @@ def sniff_language(content: bytes | None) -> str:
     b = bytes(content)
     if b"\x00" in b:
         return "other"
+    if _PY_DEF.search(b) and not _C_DIRECTIVE.search(b):
+        return "python"
     if _PY_HINT.search(b) and not _C_HINT.search(b):
         return "python"
     if _C_HINT.search(b):
