@@ -22,8 +22,8 @@ from auditlens.session import materialize
 # Most line keys that are sent to every executor, 8 bytes each; more are joined by a shuffle.
 BROADCAST_KEYS = 500_000
 COMMON_LINES = 200_000
-# Groups of characters that are counted together, each with a common letter.
-LETTERS = ["eq05", "tj16", "az27", "ox38", "nk49", "ivb", "syp", "rgf", "hwm", "dluc"]
+# Groups of characters that are counted together, the commonest in English first.
+LETTERS = ["e", "t", "a", "o", "in", "sr", "hl", "du", "cm", "fwy", "pvb", "gkjqxz"]
 
 
 def _segment(size: Column, number: int, segments: int) -> tuple[Column, Column]:
@@ -66,12 +66,13 @@ def _short(key: Column) -> Column:
 
 
 def _letter_counts(line: Column) -> Column:
-    """Counts of the groups of letters, modulo 64, six bits each."""
-    # Each letter is deleted from what the ones before have left, so later steps read less.
-    rest, counts = line, F.lit(0).cast("long")
+    """Counts of the groups of letters, modulo 32, five bits each."""
+    # Each letter is deleted from what the ones before have left, so later steps
+    # read ever less; every deletion takes one byte.
+    rest, counts = F.replace(line, F.lit(" "), F.lit("")), F.lit(0).cast("long")
     for k, group in enumerate(LETTERS):
         less = reduce(lambda text, letter: F.replace(text, F.lit(letter), F.lit("")), group, rest)
-        counts = counts + ((F.length(rest) - F.length(less)) % 64).cast("long") * (1 << 6 * k)
+        counts = counts + ((F.octet_length(rest) - F.octet_length(less)) % 32).cast("long") * (1 << 5 * k)
         rest = less
     return counts
 
@@ -80,8 +81,8 @@ def _close(edits: int) -> Column:
     """Whether the letter counts of two lines allow so few edits; an edit changes two counts by one at most."""
     changed = F.lit(0)
     for k in range(len(LETTERS)):
-        step = F.pmod(F.shiftright("letters", 6 * k) - F.shiftright("its_letters", 6 * k), F.lit(64))
-        changed = changed + F.least(step, 64 - step)
+        step = F.pmod(F.shiftright("letters", 5 * k) - F.shiftright("its_letters", 5 * k), F.lit(32))
+        changed = changed + F.least(step, 32 - step)
     return changed <= 2 * edits
 
 
