@@ -16,7 +16,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from auditlens.llm.columns import SPACE, let, whole
+from auditlens.llm.columns import SPACE, let, lower_ascii, whole, words
 from auditlens.session import materialize
 
 # Most line keys that are sent to every executor, 8 bytes each; more are joined by a shuffle.
@@ -123,7 +123,56 @@ def _near_lines(lines: DataFrame, first: DataFrame, edits: int, min_chars: int)
     return pairs.join(left, "a").join(right, "b").filter(F.levenshtein("line_a", "line_b", edits) >= 0).select("a", "b")
 
 
-def repeated_lines(docs: DataFrame, edits: int = 2, min_chars: int = 20, copy_share: float = 1.0) -> DataFrame:
+def _main_origin(gone: Column) -> Column:
+    """The only document that can have over half of the characters of these lines, by a majority vote."""
+
+    def vote(a: Column, x: Column) -> Column:
+        lead = F.when(a["origin"] == x["origin"], a["lead"] + x["chars"]).otherwise(a["lead"] - x["chars"])
+        return let(lead, lambda n: F.struct(F.when(n < 0, x["origin"]).otherwise(a["origin"]).alias("origin"), F.abs(n).alias("lead")))
+
+    start = F.struct(F.lit(None).cast("long").alias("origin"), F.lit(0).cast("long").alias("lead"))
+    return F.aggregate(gone, start, vote, lambda a: a["origin"])
+
+
+def _similar(a: Column, b: Column, percent: int) -> Column:
+    """Whether two texts have ``percent`` per cent of their five-word shingles in common."""
+
+    def shingles(text: Column) -> Column:
+        starts = lambda w: F.sequence(F.lit(1), F.greatest(F.size(w) - 4, F.lit(1)))
+        return let(words(lower_ascii(text)), lambda w: F.array_distinct(F.transform(starts(w), lambda i: F.xxhash64(F.slice(w, i, 5)))))
+
+    def compare(x: Column) -> Column:
+        return let(F.size(F.array_intersect(x["a"], x["b"])), lambda n: 100 * n >= percent * (F.size(x["a"]) + F.size(x["b"]) - n))
+
+    return F.when(a == b, True).otherwise(let(F.struct(shingles(a).alias("a"), shingles(b).alias("b")), compare))
+
+
+def _spare_copies(docs: DataFrame, by_doc: DataFrame, copy_share: float, percent: int) -> DataFrame:
+    """``by_doc`` with the lines that a near-duplicate has from its original taken off its removed ones."""
+    shared = F.aggregate(
+        F.filter("gone", lambda x: x["origin"] == F.col("original")), F.lit(0).cast("long"), lambda total, x: total + x["chars"]
+    )
+    guessed = by_doc.withColumn("original", _main_origin(F.col("gone"))).withColumn("shared", shared)
+    likely = (F.col("original") != F.col("doc_id")) & (F.col("shared") > copy_share * F.col("chars"))
+    marked = materialize(guessed.withColumn("original", F.when(likely, F.col("original"))), "line-origins")
+    others = F.filter("gone", lambda x: x["origin"] != F.col("original"))
+    copies = marked.filter("original is not null").withColumn("removed", F.transform(others, lambda x: x["at"]))
+    # An original is no copy itself, so its text is final here.
+    originals = marked.filter("original is null").join(copies.select(F.col("original").alias("doc_id")).distinct(), "doc_id", "left_semi")
+
+    def texts(rows: DataFrame) -> DataFrame:
+        some = docs.select(F.col("doc_id").cast("long"), "text").join(rows.select("doc_id"), "doc_id", "left_semi")
+        return without_lines(some, rows).join(rows.drop("text"), "doc_id")
+
+    first = texts(originals).select(F.col("doc_id").alias("original"), F.col("text").alias("its_text"), F.col("chars").alias("its_chars"))
+    pairs = texts(copies).join(first, "original").filter(F.col("shared") > copy_share * F.col("its_chars"))
+    spared = pairs.filter(_similar(F.col("text"), F.col("its_text"), percent)).select("doc_id", F.col("removed").alias("fewer"))
+    return marked.join(spared, "doc_id", "left").withColumn("removed", F.coalesce("fewer", "removed"))
+
+
+def repeated_lines(
+    docs: DataFrame, edits: int = 2, min_chars: int = 20, copy_share: float = 1.0, copy_percent: int = 85
+) -> DataFrame:
     """Documents with their lines that repeat an earlier one.
 
     ``docs`` has a unique long doc_id and text; other columns are ignored.  A
@@ -131,9 +180,13 @@ def repeated_lines(docs: DataFrame, edits: int = 2, min_chars: int = 20, copy_sh
     document) is equal, or first appears earlier and is within ``edits`` edits;
     lines under ``min_chars`` characters must be equal.  Blank lines never
     count.  Returns doc_id, n_lines (with a word), n_removed and removed (line
-    numbers from 0).  Where over ``copy_share`` of a document's characters
-    repeat, it is a copy rather than a document with common lines, and keeps
-    them all.  Null and empty texts have no lines.
+    numbers from 0).
+
+    With a ``copy_share`` from 0.5 to under 1, a near-duplicate keeps the lines
+    that it has from its original, so that it can still be told as one.  That is
+    an earlier document which over this share of the characters of both come
+    from, if what is left of the two has ``copy_percent`` per cent of its
+    five-word shingles in common.  Null and empty texts have no lines.
     """
     lines = (
         docs.select(F.col("doc_id").cast("long"), F.posexplode(F.split(whole(), "\n")).alias("at", "line"))
@@ -147,12 +200,13 @@ def repeated_lines(docs: DataFrame, edits: int = 2, min_chars: int = 20, copy_sh
     late = (
         near.join(begun.select(F.col("key").alias("a"), F.col("first").alias("first_a")), "a")
         .join(begun.select(F.col("key").alias("b"), F.col("first").alias("first_b")), "b")
-        .select(F.when(F.col("first_a") < F.col("first_b"), F.col("b")).otherwise(F.col("a")).alias("key"))
-        .distinct()
-        .withColumn("late", F.lit(True))
+        .select(F.when(F.col("first_a") < F.col("first_b"), F.col("b")).otherwise(F.col("a")).alias("key"), F.least("first_a", "first_b").alias("earlier"))
+        .groupBy("key")
+        .agg(F.min("earlier").alias("earlier"))
     )
-    known = first.join(late, "key", "left").filter("n > 1 or late")
-    gone = F.coalesce(F.col("late") | (F.struct("doc_id", "at") != F.col("first")), F.struct("doc_id", "at") != F.col("first"), F.lit(False))
+    known = first.join(late, "key", "left").filter("n > 1 or earlier is not null")
+    gone = F.coalesce(F.col("earlier").isNotNull() | (F.struct("doc_id", "at") != F.col("first")), F.lit(False))
+    line = F.struct("at", F.coalesce("earlier", "first")["doc_id"].alias("origin"), "chars")
     by_doc = (
         places.join(known, "key", "left")
         .withColumn("gone", gone)
@@ -160,12 +214,13 @@ def repeated_lines(docs: DataFrame, edits: int = 2, min_chars: int = 20, copy_sh
         .agg(
             F.count("*").alias("n_lines"),
             F.sum("chars").alias("chars"),
-            F.sum(F.when(F.col("gone"), F.col("chars"))).alias("gone_chars"),
-            F.sort_array(F.collect_list(F.when(F.col("gone"), F.col("at")))).alias("removed"),
+            F.sort_array(F.collect_list(F.when(F.col("gone"), line))).alias("gone"),
         )
+        .withColumn("removed", F.transform("gone", lambda x: x["at"]))
     )
-    none = F.array().cast("array<int>")
-    removed = F.when(F.col("gone_chars") <= copy_share * F.col("chars"), F.col("removed")).otherwise(none)
+    if copy_share < 1:
+        by_doc = _spare_copies(docs, by_doc, copy_share, copy_percent)
+    removed = F.coalesce("removed", F.array().cast("array<int>"))
     return (
         docs.select(F.col("doc_id").cast("long"))
         .join(by_doc, "doc_id", "left")

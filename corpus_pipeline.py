@@ -19,6 +19,9 @@ from auditlens.llm.repeated_lines import repeated_lines, without_lines
 from auditlens.session import materialize
 from auditlens.sources.tables import read_table
 
+# Shingles in common from which one document is a copy of another.
+SIMILAR_PERCENT = 85
+
 
 def quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that fail the quality rules."""
@@ -28,16 +31,16 @@ def quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take out lines that repeat an earlier one.
 
-    A document that mostly repeats stays whole: it is a copy, which the next
-    stage drops as one.
+    A near-duplicate keeps what it has from its original, as the next stage drops
+    it as one.
     """
-    left = without_lines(docs, repeated_lines(docs, copy_share=0.5))
+    left = without_lines(docs, repeated_lines(docs, copy_share=0.5, copy_percent=SIMILAR_PERCENT))
     return left.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 
 def near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near-duplicates."""
-    return docs.join(near_duplicates(docs).filter("kept"), "doc_id", "left_semi").select(*docs.columns)
+    return docs.join(near_duplicates(docs, SIMILAR_PERCENT).filter("kept"), "doc_id", "left_semi").select(*docs.columns)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -54,3 +54,21 @@ def test_copies_stay_whole_on_request(spark):
     got = {r.doc_id: r.removed for r in repeated_lines(spark.createDataFrame(rows, SCHEMA), copy_share=0.5).collect()}
     assert got == {1: [], 2: [], 3: [0]}
     assert repeated_lines(spark.createDataFrame([], SCHEMA)).collect() == []
+
+
+def test_only_near_duplicates_keep_lines(spark):
+    line = lambda name: " ".join(f"{name}{k}" for k in range(12))
+    page = lambda names: "\n".join(map(line, names))
+    texts = {
+        1: "abcd",
+        2: "efgh",
+        3: "ijkl",
+        4: "abefijx",  # mostly lines of several documents
+        5: "abcdyz",  # two thirds of one document, which is no near-duplicate
+        6: "amnopqrstuv",
+        7: "bmnopqrstuv",  # a copy of 6 but for a line that is in neither's own part
+        8: "mnopqrstuv" + "ABCDEFGHIJKLMNOPQ",  # holds all of 6, but is much longer
+    }
+    docs = spark.createDataFrame([(i, page(names), "") for i, names in texts.items()], SCHEMA)
+    got = {r.doc_id: r.removed for r in repeated_lines(docs, copy_share=0.5).collect()}
+    assert got == {1: [], 2: [], 3: [], 4: [0, 1, 2, 3, 4, 5], 5: [0, 1, 2, 3], 6: [0], 7: [0], 8: list(range(10))}
