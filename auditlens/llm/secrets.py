@@ -2,7 +2,8 @@
 
 Known shapes are assignments to secret-like names, access keys and long hex
 strings.  Beyond those, every long string of letters and digits is tested for
-randomness in the encoding it seems to use (hex, base 32, base 62 or base 64):
+randomness in the encoding it seems to use (hex, also with hyphens, base 32,
+digits with letters of one case, base 62 or base 64):
 a chi-squared test that all characters are equally frequent, a runs test about
 the middle of the alphabet and a test of correlation between neighbours.
 
@@ -59,10 +60,15 @@ def _tail(z: Column) -> Column:
 
 def non_randomness(string: Column) -> Column:
     """-ln of the joint p-value of the three tests; large for ordinary strings."""
+    # The hyphens of a UUID are no part of its encoding; in base 64 they are.
+    string = F.when(string.rlike("^([0-9a-f]+(-[0-9a-f]+)+|[0-9A-F]+(-[0-9A-F]+)+)$"), F.replace(string, F.lit("-"), F.lit(""))).otherwise(string)
     alphabet = (
         F.when(string.rlike("^[0-9a-f]+$"), digits + "abcdef")
         .when(string.rlike("^[0-9A-F]+$"), digits + "ABCDEF")
         .when(string.rlike("^[A-Z2-7]+$"), ascii_uppercase + "234567")
+        .when(string.rlike("^[a-z2-7]+$"), ascii_lowercase + "234567")
+        .when(string.rlike("^[A-Z0-9]+$"), digits + ascii_uppercase)
+        .when(string.rlike("^[a-z0-9]+$"), digits + ascii_lowercase)
         .when(string.rlike("^[A-Za-z0-9]+$"), digits + ascii_uppercase + ascii_lowercase)
         .otherwise(digits + ascii_uppercase + ascii_lowercase + "+/_-")
     )

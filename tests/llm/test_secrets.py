@@ -43,5 +43,25 @@ def test_random_strings_are_told_from_ordinary_ones(spark):
     assert not [i for i in got if i >= 1000]
 
 
+def test_random_strings_of_other_encodings_are_found(spark):
+    pick = random.Random(10)
+    # All of these keys are made up for the test.
+    text = lambda letters, n: "".join(pick.choice(letters) for _ in range(n))
+    small, digits = "abcdefghijklmnopqrstuvwxyz", "0123456789"
+    makers = [
+        lambda: text(small.upper() + digits, 40),
+        lambda: text(small + digits, 64),
+        lambda: text(small + "234567", 40),
+        lambda: "-".join(text(digits + "abcdef", n) for n in (8, 4, 4, 4, 12)),
+        lambda: "-".join(text(digits + "ABCDEF", n) for n in (8, 4, 4, 4, 12)),
+    ]
+    rows = [(1000 * m + k, f"see {make()} there", 0) for m, make in enumerate(makers) for k in range(60)]
+    rows += [(10_000 + k, f"see {'aaaa-bbbb-cccc-dddd-eeee-ffff-' * (1 + k % 2)}page-{k} there", 0) for k in range(300)]
+    got = {r.doc_id for r in secret_spans(spark.createDataFrame(rows, SCHEMA)).collect() if any(s.kind == KINDS.index("random") for s in r.spans)}
+    for m in range(len(makers)):
+        assert len([i for i in got if i // 1000 == m]) >= 54, m
+    assert not [i for i in got if i >= 10_000]
+
+
 def test_empty_table(spark):
     assert secret_spans(spark.createDataFrame([], SCHEMA)).collect() == []
