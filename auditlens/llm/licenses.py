@@ -1,9 +1,10 @@
 """License notices: fixed phrases, and text blocks that contain most of a notice template.
 
-A block (line) matches a template when it holds at least a given share of the
+A block is a line and the words that follow it, as many as a notice can be
+wrapped over.  It matches a template when it holds at least a given share of the
 template's distinct words.  The search is an exact set join.  All words are put
 in one order, rarest in the corpus first; a matching block must then hold one of
-the first few words of the template, which rules out nearly all lines.  Length
+the first few words of the template, which rules out nearly all blocks.  Length
 and position limits drop more, and what is left is compared in full.
 """
 
@@ -56,6 +57,15 @@ def _phrases(found: Column) -> Column:
     )
 
 
+def _blocks(text: Column, reach: int) -> Column:
+    """The words of every line that has any, each with the ``reach`` words after it, however many lines those take."""
+    lines = F.filter(F.transform(F.split(text, "\n"), license_words), lambda line: F.size(line) > 0)
+    # Of a later line no more than its first words can be within reach.
+    parts = let(lines, lambda x: F.struct(x.alias("lines"), F.transform(x, lambda line: F.slice(line, 1, reach)).alias("heads")))
+    after = lambda heads, i: F.slice(F.flatten(F.slice(heads, i + 2, reach)), 1, reach)
+    return let(parts, lambda p: F.transform(p["lines"], lambda line, i: F.concat(line, after(p["heads"], i))))
+
+
 def license_notices(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATES, share: float = 0.9) -> DataFrame:
     """License phrases and notices of every document.
 
@@ -63,20 +73,25 @@ def license_notices(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATE
     doc_id, n_words, n_base (places of fixed phrases), first_word and last_word
     (their smallest and largest first word, null without any), base_labels and
     labels (distinct, sorted, comma-joined; the second with template matches)
-    and score: 1 for a phrase, else the largest share of a template in one line.
+    and score: 1 for a phrase, else the largest share of a template in one block.
     Null and empty texts give 0, null and empty strings.
     """
-    wordings = []
+    wordings, telling, reach = [], set(), 0
     for number, (label, wording) in enumerate(templates):
-        own = sorted({w for w in re.split(NOT_WORDS, wording.lower()) if w})
-        wordings.append((number, label, own, math.ceil(share * len(own) - 1e-9)))
+        found = [w for w in re.split(NOT_WORDS, wording.lower()) if w]
+        own = sorted(set(found))
+        need = math.ceil(share * len(own) - 1e-9)
+        wordings.append((number, label, own, need))
+        # A match lacks too few words to lack all of these; long words are rare in most texts.
+        telling |= set(sorted(own, key=len, reverse=True)[: len(own) - need + 1])
+        reach = max(reach, 2 * len(found))  # leaves room for words put in and for comment marks
     vocabulary = F.array(*(F.lit(w) for w in sorted({w for x in wordings for w in x[2]})))
     fewest = min(x[3] for x in wordings)
     none = F.array().cast("array<struct<at:int,label:string>>")
     text = whole()
-    blocks = F.filter(
-        F.transform(F.split(text, "\n"), lambda line: F.array_intersect(license_words(line), vocabulary)), lambda b: F.size(b) >= fewest
-    )
+    signs = F.array(*(F.lit(w) for w in sorted(telling)))
+    held = F.transform(F.filter(_blocks(text, reach), lambda b: F.arrays_overlap(b, signs)), lambda b: F.array_intersect(b, vocabulary))
+    blocks = F.filter(held, lambda b: F.size(b) >= fewest)
     scanned = materialize(
         docs.select(
             F.col("doc_id").cast("long"),
@@ -86,10 +101,10 @@ def license_notices(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATE
                     F.size(w).cast("long").alias("n_words"),
                     F.when(F.array_contains(w, "license"), _phrases(w)).otherwise(none).alias("places"),
                     F.array_intersect(w, vocabulary).alias("known"),
+                    F.when(F.arrays_overlap(w, signs), blocks).otherwise(F.array().cast("array<array<string>>")).alias("blocks"),
                 ),
             ).alias("w"),
-            blocks.alias("blocks"),
-        ).select("doc_id", "w.*", "blocks"),
+        ).select("doc_id", "w.*"),
         "license-words",
     )
     spark = docs.sparkSession

@@ -2,8 +2,9 @@
 
 import random
 import re
+import textwrap
 
-from auditlens.llm.licenses import license_notices
+from auditlens.llm.licenses import TEMPLATES, license_notices
 from auditlens.llm.quality_rules import quality_verdicts
 
 SCHEMA = "doc_id long, text string, source string, n_words string"
@@ -62,6 +63,18 @@ def test_licenses_match_plain_python(spark):
     assert (got[len(rows) - 1].labels, got[len(rows) - 1].score) == ("cc-by-nc", 1.0)
 
 
+def test_wrapped_notices_are_found(spark):
+    wordings = [(label, wording) for label, wording in TEMPLATES if len(wording) > 60]
+    texts = [("", "Permission is hereby granted.\n" + "Some other words stand here. " * 9 + "\nto any person obtaining a copy of this software free of charge")]
+    for width in (20, 40, 72):
+        for label, wording in wordings:
+            wrapped = textwrap.wrap("Copyright (c) 2020 by the authors of this. " + wording + " and more words follow", width)
+            texts.append((label, "First line\n\n" + "\n".join(" * " + x for x in wrapped) + "\n\nLast line"))
+    rows = [(k, text, None, None) for k, (_, text) in enumerate(texts)]
+    got = {r.doc_id: r.labels for r in license_notices(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert got == {k: label for k, (label, _) in enumerate(texts)}
+
+
 def test_empty_tables(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert quality_verdicts(empty).collect() == []
