@@ -31,8 +31,10 @@ from auditlens.session import materialize
 SHINGLE_WORDS = 5
 BANDS = 20
 BAND_ROWS = 5
-# Shingles of one block; a verification task holds two blocks at most.
+# Shingles and documents of one block; a verification task holds two blocks at most,
+# and a matrix with a row and a column for each of their documents.
 BLOCK_SHINGLES = 400_000
+BLOCK_DOCUMENTS = 2_000
 
 _SEED = np.uint64(0xA0761D6478BD642F)
 
@@ -156,6 +158,18 @@ def _links_within(sets: list[np.ndarray], percent: int) -> np.ndarray:
     return 100 * common >= percent * (sizes[:, None] + sizes[None, :] - common)
 
 
+def _block_pairs(members: DataFrame) -> DataFrame:
+    """(doc_id, component, left, right): the pairs of blocks that each of the members (node, n_shingles, component) is compared in."""
+    blocks = members.groupBy("component").agg(
+        F.greatest(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES), F.ceil(F.count("*") / BLOCK_DOCUMENTS)).alias("blocks")
+    )
+    placed = members.join(blocks, "component").withColumn("own", F.pmod(F.xxhash64("node"), "blocks"))
+    placed = placed.select(
+        F.col("node").alias("doc_id"), "component", "own", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("other")
+    )
+    return placed.select("doc_id", "component", F.least("own", "other").alias("left"), F.greatest("own", "other").alias("right"))
+
+
 def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     """Component of near-duplicate documents for every document.
 
@@ -181,15 +195,9 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
         banded.join(hubs, "band").filter("doc_id <> hub").select(F.col("doc_id").alias("u"), F.col("hub").alias("v"))
     )
     members = classes.select(F.col("doc_id").alias("node"), "n_shingles").join(candidates, "node")
-    blocks = members.groupBy("component").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).alias("blocks"))
-    placed = members.join(blocks, "component").withColumn("own", F.pmod(F.xxhash64("node"), "blocks"))
-    placed = placed.select(
-        F.col("node").alias("doc_id"), "component", "own", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("other")
-    )
-    pairs = placed.select("doc_id", "component", F.least("own", "other").alias("left"), F.greatest("own", "other").alias("right"))
     links = (
         docs.select(F.col("doc_id").cast("long"), "text")
-        .join(pairs, "doc_id")
+        .join(_block_pairs(members), "doc_id")
         .groupBy("component", "left", "right")
         .applyInArrow(_verified_links(percent), "u long, v long")
     )

@@ -3,7 +3,7 @@
 import random
 import re
 
-from auditlens.llm.near_duplicates import near_duplicates
+from auditlens.llm.near_duplicates import BLOCK_DOCUMENTS, _block_pairs, near_duplicates
 
 SCHEMA = "doc_id long, text string, component long"
 
@@ -40,5 +40,12 @@ def test_matches_all_pairs(spark):
     assert got == expected(rows)
 
 
+def test_blocks_are_bounded_by_documents(spark):
+    members = spark.range(9000).selectExpr("id as node", "10L as n_shingles", "0L as component")
+    pairs = _block_pairs(members).groupBy("left", "right").count().collect()
+    assert max(r["count"] for r in pairs) < 2.5 * BLOCK_DOCUMENTS
+    assert {(r.left, r.right) for r in pairs} == {(a, b) for a in range(5) for b in range(a, 5)}
+
+
 def test_empty_table(spark):
     assert near_duplicates(spark.createDataFrame([], SCHEMA)).collect() == []
