@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from auditlens.llm import chat_format as cf
 from auditlens.llm import contamination as co
+from auditlens.llm import fill_in_middle as fm
 from auditlens.llm import licenses as li
 from auditlens.llm import near_duplicates as nd
 from auditlens.llm import packing as pk
@@ -17,6 +18,7 @@ from auditlens.llm import repeated_lines as rl
 from auditlens.llm import repeated_passages as rp
 from auditlens.llm import secrets as se
 from auditlens.llm import token_counts as tc
+from auditlens.llm import toxicity as tx
 from auditlens.session import materialize
 from auditlens.sources.tables import read_table
 
@@ -96,3 +98,25 @@ def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> Data
     marks = materialize(rl.repeated_lines(docs), "line-marks")
     counts = marks.select("doc_id", "n_lines", "n_removed")
     return rl.without_lines(docs, marks).join(counts, "doc_id")
+
+
+def middle_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document rearranged for fill-in-the-middle training, and the text restored from that, as digests."""
+    outputs = fm.restore_texts(fm.fill_in_middle(read_table(spark, data_dir, "documents")))
+    return outputs.select(
+        "doc_id",
+        "n",
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2("text", 256).alias("restored_sha256"),
+    )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of every document; a quarter of the labels is held out from learning."""
+    docs = read_table(spark, data_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    lexicon = tx.learn_lexicon(docs, read_table(spark, data_dir, "labels").filter(~held_out))
+    return tx.toxicity(docs, lexicon).select("doc_id", held_out.alias("held_out"), "score", "predicted")
