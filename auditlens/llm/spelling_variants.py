@@ -221,4 +221,5 @@ def spelling_variants(occurrences: DataFrame) -> DataFrame:
     )
     most = known.agg(F.max("n")).first()[0] or 0
     roots = _roots(known.filter(F.col("form").isNotNull()), most)
-    return known.join(roots, "word", "left").withColumn("root", F.coalesce("root", "word"))
+    rooted = known.join(roots, "word", "left")
+    return rooted.select("word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")
