@@ -8,7 +8,9 @@ each passage picks its window with the smallest hash.  That loses no repeat and
 sends about one word in six to the first level, and less to the later ones.
 
 Occurrences inside one batch are compared before the shuffle, so a passage that
-a third of all documents share sends a row per batch, not one per document.
+a third of all documents share sends a row per batch, not one per document.  At
+the full length the passages that picked the same window travel together, dealt
+out by that window.
 """
 
 from __future__ import annotations
@@ -28,6 +30,7 @@ PASSAGE_WORDS = 20
 FIRST_WORDS = 10
 
 _FOUND = "doc_id long, at int, key long, again boolean, repeated boolean"
+_PASSAGES = "doc_id long, window long, at array<int>, keys array<long>"
 
 
 def _window_starts(words: Words, size: int) -> np.ndarray:
@@ -68,12 +71,20 @@ def _positions(column: pa.Array, words: Words) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).astype(np.int64) + np.repeat(words.first[:-1], counts)
 
 
+def _again(docs: np.ndarray, place: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The rows ordered by key, document and place, and which of them repeat the key of the one before."""
+    order = np.lexsort((place, docs, keys))
+    again = np.zeros(len(keys), dtype=bool)
+    again[1:] = keys[order][1:] == keys[order][:-1]
+    return order, again
+
+
 def _occurrences(done: list[int], size: int, length: int):
     """Windows of ``size`` words to look up, given what the levels in ``done`` found.
 
     In one batch only the first occurrence of a window is sent to be compared
-    with other batches.  The later ones (``again``) are repeats for sure, and
-    below the full length so is the first (``repeated``).
+    with other batches.  The later ones (``again``) are repeats for sure, and so
+    is the first then (``repeated``).
     """
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -81,44 +92,83 @@ def _occurrences(done: list[int], size: int, length: int):
             words = find_words(batch.column("text"))
             hashes = words.hashes()
             marks = [_positions(batch.column(f"at_{k}"), words) for k in done]
-            at = _alive(words, hashes, marks, done, length)
-            if size < length:
-                at = np.unique(_picked(hashes, at, size, length))
-            keys = window_hashes(hashes, size)[at]
-            ids = batch.column("doc_id").to_numpy()
+            at = np.unique(_picked(hashes, _alive(words, hashes, marks, done, length), size, length))
             text = np.searchsorted(words.first, at, side="right") - 1
-            place = at - words.first[text]
-            order = np.lexsort((place, ids[text], keys))
-            keys, docs, place = keys[order], ids[text][order], place[order]
-            again = np.zeros(len(keys), dtype=bool)
-            again[1:] = keys[1:] == keys[:-1]
+            keys, docs, place = window_hashes(hashes, size)[at], batch.column("doc_id").to_numpy()[text], at - words.first[text]
+            order, again = _again(docs, place, keys)
             repeated = again.copy()
-            if size < length:
-                repeated[:-1] |= again[1:]
+            repeated[:-1] |= again[1:]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(docs, pa.int64()), pa.array(place.astype(np.int32)), pa.array(keys.view(np.int64)), pa.array(again), pa.array(repeated)],
+                [
+                    pa.array(docs[order], pa.int64()),
+                    pa.array(place[order].astype(np.int32)),
+                    pa.array(keys[order].view(np.int64)),
+                    pa.array(again),
+                    pa.array(repeated),
+                ],
                 ["doc_id", "at", "key", "again", "repeated"],
             )
 
     return find
 
 
-def _repeats(found: DataFrame, later_only: bool) -> DataFrame:
-    """Word positions per document whose window occurs elsewhere too, or only those that occur earlier.
+def _passages(done: list[int], length: int):
+    """Passages to look up: those of a document that picked the same window share a row.
+
+    A row without keys lists the passages of a document that repeat one of the
+    same batch for sure.
+    """
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        size = done[-1] if done else length
+        for batch in slices(batches):
+            words = find_words(batch.column("text"))
+            hashes, ids = words.hashes(), batch.column("doc_id").to_numpy()
+            at = _alive(words, hashes, [_positions(batch.column(f"at_{k}"), words) for k in done], done, length)
+            text = np.searchsorted(words.first, at, side="right") - 1
+            keys, place = window_hashes(hashes, length)[at], (at - words.first[text]).astype(np.int32)
+            order, again = _again(ids[text], place, keys)
+            sure = np.zeros(len(at), dtype=bool)
+            sure[order] = again
+            windows = _picked(hashes, at[~sure], size, length)
+            for own, group, keyed in ((~sure, windows, True), (sure, text[sure], False)):
+                begin = np.flatnonzero(np.append(True, group[1:] != group[:-1])) if len(group) else group
+                ends = np.append(begin, len(group)).astype(np.int32)
+                docs = ids[text[own][begin]]
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        pa.array(docs, pa.int64()),
+                        pa.array(window_hashes(hashes, size)[group[begin]].view(np.int64) if keyed else docs, pa.int64()),
+                        pa.ListArray.from_arrays(ends, pa.array(place[own], pa.int32())),
+                        pa.ListArray.from_arrays(ends if keyed else np.zeros_like(ends), pa.array(keys[own].view(np.int64) if keyed else [], pa.int64())),
+                    ],
+                    ["doc_id", "window", "at", "keys"],
+                )
+
+    return find
+
+
+def _repeats(found: DataFrame) -> DataFrame:
+    """Word positions per document whose window occurs elsewhere too.
 
     Sure repeats need no comparison: they get a group of their own each, which
     spreads a common window over all tasks.
     """
     alone = F.when(F.col("again"), F.xxhash64("doc_id", "at")).otherwise(F.lit(0))
-    group = Window.partitionBy("key", "alone")
-    rank = F.row_number().over(group.orderBy("doc_id", "at"))
-    more = rank > 1
-    if not later_only:
-        more = more | F.lead("doc_id").over(group.orderBy("doc_id", "at")).isNotNull()
+    group = Window.partitionBy("key", "alone").orderBy("doc_id", "at")
+    more = (F.row_number().over(group) > 1) | F.lead("doc_id").over(group).isNotNull()
     marked = found.withColumn("alone", alone).withColumn("more", more).filter("repeated or more")
     return marked.groupBy("doc_id").agg(F.collect_list("at").alias("at"))
 
 
+def _earlier(found: DataFrame) -> DataFrame:
+    """Word positions per document whose passage also starts earlier."""
+    each = found.repartition("window").select("doc_id", "window", F.inline(F.arrays_zip("at", "keys")))
+    rank = F.row_number().over(Window.partitionBy("window", "keys").orderBy("doc_id", "at"))
+    marked = each.withColumn("rank", rank).filter("rank > 1 or keys is null")
+    return marked.groupBy("doc_id").agg(F.collect_list("at").alias("at"))
+
+
 def _kept(length: int):
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
@@ -164,13 +214,13 @@ def repeated_passages(docs: DataFrame, length: int = PASSAGE_WORDS, first: int =
     alive, done, size = texts, [], first
     known = None
     while size < length:
-        found = _repeats(alive.mapInArrow(_occurrences(done, size, length), _FOUND), later_only=False)
+        found = _repeats(alive.mapInArrow(_occurrences(done, size, length), _FOUND))
         marks = materialize(found.withColumnRenamed("at", f"at_{size}"), f"repeats-{size}")
         known = marks if known is None else known.join(marks, "doc_id")
         alive = texts.join(known, "doc_id")
         done, size = [*done, size], size * 2
     # Both joins below are one job, so Spark deals out the texts by doc_id once.
-    found = _repeats(alive.mapInArrow(_occurrences(done, length, length), _FOUND), later_only=True)
+    found = _earlier(alive.mapInArrow(_passages(done, length), _PASSAGES))
     empty = F.array().cast("array<int>")
     return (
         texts.join(found, "doc_id", "left")
