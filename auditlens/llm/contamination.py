@@ -6,9 +6,11 @@
    and back, and the sums of all tasks give the range.
 2. In that latent space, each passage is compared with every benchmark item by
    cosine.
-3. Candidates are read word by word.  An item leaked if a document holds most of
-   it as a common subsequence, or a good part of it and the answer, its last
-   words, in one piece.
+   Short items have too few words for that; they are looked up by their rarest
+   words, of which every copy must hold one.
+3. Candidates that share enough words with the item are read word by word.  An
+   item leaked if a document holds most of it as a common subsequence, or a good
+   part of it and the answer, its last words, in one piece.
 
 Benchmark items are handled in blocks of bounded size; no document row leaves
 its task before it is found to hold an item.
@@ -34,10 +36,16 @@ DIRECTIONS = 96
 COMMON_SHARE = 0.05
 MIN_COSINE = 0.4
 ANSWER_WORDS = 5
+# Items of up to so many words are looked up by their rarest words too.
+SHORT_WORDS = 20
+# Candidates that are compared at once.
+CANDIDATES = 50_000
 # Part of an item's less common words that must be found, as common words fall in order by chance.
 MIN_TELLING = 0.5
 # Rows of the term matrix that are summed up together.
 TERM_ROWS = 1024
+# Groups in which the sums of all tasks are added up first.
+SUM_GROUPS = 64
 
 
 @dataclass
@@ -97,6 +105,37 @@ def _passages(words: Words, known: np.ndarray, terms: np.ndarray, weights: np.nd
     return np.append(starts, starts[next_to]), np.concatenate([sums, sums[next_to] + sums[next_to + 1]])
 
 
+def _rare_words(own: list[np.ndarray], vocabulary: np.ndarray, counts: np.ndarray, share: float) -> tuple[np.ndarray, np.ndarray]:
+    """(term, item) pairs, sorted, for the rarest words of short items: so many that ``share`` of the item can't do without all."""
+    pairs = []
+    for item, words in enumerate(own):
+        if len(words) <= SHORT_WORDS:
+            terms = np.searchsorted(vocabulary, words)
+            spare = len(words) - int(np.ceil(share * len(words)))
+            pairs += [(int(t), item) for t in set(terms[np.argsort(counts[terms], kind="stable")][: spare + 1].tolist())]
+    return tuple(np.array(sorted(pairs), dtype=np.int64).reshape(-1, 2).T)
+
+
+def _holders(known: np.ndarray, terms: np.ndarray, rare: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """(word, item) for every word that is one of an item's rare words."""
+    begin, end = np.searchsorted(rare[0], terms, side="left"), np.searchsorted(rare[0], terms, side="right")
+    row, at = _ranges(begin, end)
+    return known[row], rare[1][at]
+
+
+def _ranges(begin: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(row, number) for every number from ``begin`` to ``end`` of each row."""
+    sizes = end - begin
+    row = np.repeat(np.arange(len(sizes)), sizes)
+    return row, np.arange(len(row)) - np.repeat(np.cumsum(sizes) - sizes, sizes) + begin[row]
+
+
+def _shared_words(low: np.ndarray, high: np.ndarray, item: np.ndarray, known: np.ndarray, terms: np.ndarray, held: np.ndarray) -> np.ndarray:
+    """How many of the words from ``low`` to ``high`` each item holds: no common subsequence is longer."""
+    row, at = _ranges(np.searchsorted(known, low), np.searchsorted(known, high))
+    return np.bincount(row, held[item[row], terms[at]], minlength=len(low))
+
+
 def _document_counts(docs: DataFrame, vocabulary: np.ndarray) -> tuple[np.ndarray, int]:
     """Documents that hold each term, and documents in all."""
 
@@ -160,7 +199,8 @@ def _range_of_passages(docs: DataFrame, vocabulary: np.ndarray, weights: np.ndar
         return pa.table({"part": table.column("part")[:1], "sums": pa.array([sums.tobytes()], pa.binary())})
 
     schema = "part int, sums binary"
-    rows = docs.select("text").mapInArrow(multiply, schema).groupBy("part").applyInArrow(add_up, schema).collect()  # terms x directions
+    sums = docs.select("text").mapInArrow(multiply, schema).withColumn("task", F.spark_partition_id() % SUM_GROUPS)
+    rows = sums.groupBy("part", "task").applyInArrow(add_up, schema).groupBy("part").applyInArrow(add_up, schema).collect()  # terms x directions
     found = np.zeros((len(vocabulary), size))
     for r in rows:
         found[r["part"] * TERM_ROWS : (r["part"] + 1) * TERM_ROWS] = np.frombuffer(r["sums"], dtype=np.float64).reshape(-1, size)
@@ -180,6 +220,7 @@ def _search(docs: DataFrame, items: list[tuple[int, str]], min_share: float, ans
     matrix = np.zeros((len(items), len(vocabulary)), dtype=np.float32)
     for row, words in zip(matrix, own):
         np.add.at(row, np.searchsorted(vocabulary, words), 1)
+    held = matrix > 0
     # An item of common words alone keeps their weight, or it could not be found.
     bare = (matrix * weights).sum(axis=1) == 0
     weights[(matrix[bare] > 0).any(axis=0)] = 1
@@ -204,25 +245,49 @@ def _search(docs: DataFrame, items: list[tuple[int, str]], min_share: float, ans
             return share
         return 0.0
 
+    rare = _rare_words(own, vocabulary, counts, min(min_share, answer_share))
+    sizes = np.array([len(words) for words in own])
+    least = np.array([[MIN_TELLING * len(t.telling.words), min(min_share, answer_share) * len(t.words)] for t in texts])
+
+    def candidates(words: Words, hashes: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        """(passage start, item, cosine, first word, last word) of pairs that may be a leak."""
+        known, terms = _terms(hashes, vocabulary)
+        starts, sums = _passages(words, known, terms, weights, directions)
+        norms = np.maximum(np.linalg.norm(sums, axis=1, keepdims=True), 1e-9)
+        useful = weights[terms] > 0
+        telling = known[useful], terms[useful]
+
+        def likely(at: np.ndarray, item: np.ndarray, cosine: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+            for begin in range(0, len(at), CANDIDATES):
+                pairs = [x[begin : begin + CANDIDATES] for x in (at, item, cosine)]
+                text = np.searchsorted(words.first, pairs[0], side="right") - 1
+                low = np.maximum(words.first[text], pairs[0] - sizes[pairs[1]])
+                high = np.minimum(words.first[text + 1], pairs[0] + PASSAGE_WORDS + sizes[pairs[1]])
+                pairs += [low, high]
+                for places, part in ((telling, 0), ((known, terms), 1)):
+                    enough = _shared_words(pairs[3], pairs[4], pairs[1], *places, held) >= least[pairs[1], part]
+                    pairs = [x[enough] for x in pairs]
+                yield tuple(pairs)
+
+        for begin in range(0, len(starts), 20_000):
+            part = slice(begin, begin + 20_000)
+            cosines = sums[part] @ latent.T / norms[part]
+            at, item = np.nonzero(cosines >= MIN_COSINE)
+            yield from likely(starts[part][at], item, cosines[at, item])
+        at, item = _holders(known, terms, rare)
+        yield from likely(at, item, np.zeros(len(at)))
+
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             words, hashes = _hashes(batch.column("text"))
-            starts, sums = _passages(words, *_terms(hashes, vocabulary), weights, directions)
-            norms = np.linalg.norm(sums, axis=1)
             best: dict[tuple[int, int], tuple[float, float]] = {}
-            for begin in range(0, len(starts), 20_000):
-                part = slice(begin, begin + 20_000)
-                cosines = sums[part] @ latent.T / np.maximum(norms[part, None], 1e-9)
-                for p, i in zip(*np.nonzero(cosines >= MIN_COSINE)):
-                    at, item = int(starts[begin + p]), texts[i]
+            for pairs in candidates(words, hashes):
+                for at, i, cosine, low, high in zip(*(x.tolist() for x in pairs)):
                     text = int(np.searchsorted(words.first, at, side="right")) - 1
                     if best.get((text, i), (0.0, 0.0))[0] == 1:
                         continue
-                    around = hashes[
-                        max(int(words.first[text]), at - len(item.words)) : min(int(words.first[text + 1]), at + PASSAGE_WORDS + len(item.words))
-                    ].tolist()
-                    if share := leaked(item, around):
-                        best[text, i] = max(best.get((text, i), (0.0, 0.0)), (share, float(cosines[p, i])))
+                    if share := leaked(texts[i], hashes[low:high].tolist()):
+                        best[text, i] = max(best.get((text, i), (0.0, 0.0)), (share, cosine))
             ids = batch.column("doc_id")
             yield pa.RecordBatch.from_arrays(
                 [

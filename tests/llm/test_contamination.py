@@ -30,6 +30,20 @@ def test_planted_items_are_found(spark):
     assert contaminated_documents(spark.createDataFrame(docs, DOCS), benchmark.limit(0)).collect() == []
 
 
+def test_short_items_are_found(spark):
+    pick = random.Random(14)
+    items = [(i, " ".join(f"w{pick.randrange(5000)}" for _ in range(pick.randrange(4, 16))), "x") for i in range(1100)]  # two blocks
+    docs = []
+    for k in range(0, 1100, 5):
+        words = [f"w{pick.randrange(5000)}" for _ in range(pick.randrange(200))]
+        words.insert(pick.randrange(len(words) + 1), items[k][1])
+        docs.append((k, " ".join(words), "x"))
+    docs.append((-1, "filler " * 300_000 + items[0][1], "x"))
+    found = contaminated_documents(spark.createDataFrame(docs, DOCS), spark.createDataFrame(items, ITEMS)).collect()
+    assert {(r.doc_id, r.item_id) for r in found if r.share == 1} >= {(k, max(k, 0)) for k, _, _ in docs}
+    assert len(found) < 1.1 * len(docs)
+
+
 def test_common_subsequence_matches_the_table():
     pick = random.Random(13)
     for _ in range(200):
