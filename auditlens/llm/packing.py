@@ -10,7 +10,7 @@ goes on from them.
 
 from __future__ import annotations
 
-import base64
+import json
 import random
 import zlib
 from collections.abc import Iterator
@@ -35,18 +35,22 @@ WORD_TABLE = 400_000
 
 # How the vocabulary splits texts before merging bytes.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# Bytes that stand for themselves in a vocabulary file; the others follow from code point 256 on.
+VISIBLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 
 
 class TokenIds(dict):
     """Token ids of whole texts as little-endian 32-bit numbers.
 
-    The vocabulary always splits before a blank that a visible character
-    follows, so the parts between such blanks are looked up on their own.
+    ``added`` are strings with an id of their own, wherever they stand.  Apart
+    from them the vocabulary always splits before a blank that a visible
+    character follows, so the parts between such blanks are looked up on their own.
     """
 
-    def __init__(self, ranks: dict[bytes, int]):
+    def __init__(self, ranks: dict[bytes, int], added: dict[str, int]):
         super().__init__()
-        self.coder = tiktoken.Encoding("corpus", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self.added = added
+        self.coder = tiktoken.Encoding("corpus", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=added)
 
     def encode(self, text: str) -> bytes:
         return np.array(self.coder.encode_ordinary(text), dtype="<u4").tobytes()
@@ -60,6 +64,8 @@ class TokenIds(dict):
         return ids
 
     def of(self, text: str) -> bytes:
+        if any(token in text for token in self.added):
+            return np.array(self.coder.encode(text, allowed_special="all"), dtype="<u4").tobytes()
         first, *parts = text.split(" ")
         try:
             return self.encode(first) + b"".join(map(self.__getitem__, parts))
@@ -69,9 +75,14 @@ class TokenIds(dict):
 
 @lru_cache(maxsize=1)
 def load_ids(name: str) -> TokenIds:
-    """The tokenizer of a ranks file that Spark has sent to this worker."""
-    with open(SparkFiles.get(name), "rb") as lines:
-        return TokenIds({base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)})
+    """The tokenizer of a vocabulary file that Spark has sent to this worker."""
+    with open(SparkFiles.get(name), encoding="utf-8") as file:
+        vocabulary = json.load(file)
+    letters = [*VISIBLE, *(b for b in range(256) if b not in VISIBLE)]
+    byte_of = {chr(b if k < len(VISIBLE) else 256 + k - len(VISIBLE)): b for k, b in enumerate(letters)}
+    added = {token["content"]: token["id"] for token in vocabulary["added_tokens"]}
+    ranks = {bytes(map(byte_of.__getitem__, t)): i for t, i in vocabulary["model"]["vocab"].items() if t not in added}
+    return TokenIds(ranks, added)
 
 
 def token_pieces(docs: DataFrame, vocabulary: str, capacity: int) -> DataFrame:
@@ -209,7 +220,8 @@ def pack_documents(docs: DataFrame, vocabulary: str, capacity: int = 2048) -> Da
     and empty texts are one token, the id 0 that ends every document.  Returns a
     row per piece: doc_id, piece, start, length, ids_crc32 (of the ids as
     little-endian 32-bit numbers), sequence_id and offset in the sequence.
-    ``vocabulary`` is the path of a ranks file.
+    ``vocabulary`` is the path of a byte-level tokenizer's JSON file; strings that
+    it lists as added tokens count as such in texts too.
     """
     pieces = materialize(token_pieces(docs, vocabulary, capacity), "token-pieces")
     shards = max(1, -(-pieces.count() // SHARD_PIECES))

@@ -89,7 +89,7 @@ def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents packed into sequences of at most 2048 tokens."""
-    return pk.pack_documents(read_table(spark, data_dir, "documents"), _tokenizer_file("byte_bpe_50k.tiktoken"))
+    return pk.pack_documents(read_table(spark, data_dir, "documents"), _tokenizer_file("byte_bpe_50k.json"))
 
 
 def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,13 +16,12 @@ SCHEMA = "doc_id long, text string, offset string"
 def test_every_token_is_packed_once(spark):
     pick = random.Random(6)
     folder = os.environ["TOKENIZER_DIR"]
-    parts = ["the", " the", " ", "  ", "\n", "\n ", " 12é", "don't", " x'll", " ", "  a", "😀", "<|endoftext|>", "\t", " a\n\n b"]
+    parts = ["the", " the", " ", "  ", "\n", "\n ", " 12é", "don't", " x'll", " ", "  a", "😀", "<|endoftext|>", " <|endoftext|> ", "\t", " a\n\n b"]
     rows = [(-2, None, "x"), (-1, "", "x"), (0, "word " * 5000, "x"), (1, "a" * 3000, "x")]
     rows += [(2 + k, "".join(pick.choice(parts) for _ in range(pick.randrange(400))), "x") for k in range(200)]
     coder = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
-    coder.encode_special_tokens = True
     ids = {i: [*coder.encode(t or "", add_special_tokens=False).ids, 0] for i, t, _ in rows}
-    packed = pack_documents(spark.createDataFrame(rows, SCHEMA), os.path.join(folder, "byte_bpe_50k.tiktoken"), capacity=512).collect()
+    packed = pack_documents(spark.createDataFrame(rows, SCHEMA), os.path.join(folder, "byte_bpe_50k.json"), capacity=512).collect()
     docs, sequences = defaultdict(list), defaultdict(list)
     for r in packed:
         docs[r.doc_id].append((r.piece, r.start, r.length))
@@ -51,5 +50,5 @@ def test_evolution_never_loses_to_best_fit():
 
 
 def test_empty_table(spark):
-    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     assert pack_documents(spark.createDataFrame([], SCHEMA), path).collect() == []
