@@ -27,7 +27,7 @@ MIN_LETTERS = 6
 MIN_COUNT = 5
 # A form must be this many times as frequent as its variant.
 FORM_RATIO = 5
-# Words that the trees are fitted on, at most; every word is dealt out and searched.
+# Words that the trees are fitted on, about this many at most; every word is dealt out and searched.
 SAMPLE_WORDS = 100_000
 CELL_WORDS = 4096
 LEAF_WORDS = 32
@@ -167,7 +167,8 @@ def _search(table: pa.Table) -> pa.Table:
 def near_words(words: DataFrame) -> DataFrame:
     """(word, n_near, partner, partner_n): near words of each (word, n) that has any, and the most frequent, ties by code points."""
     total = words.count()
-    sample = [r["word"] for r in words.select("word").orderBy(F.xxhash64("word"), "word").limit(SAMPLE_WORDS).collect()]
+    sampled = F.pmod(F.xxhash64("word"), F.lit(max(total, 1))) < SAMPLE_WORDS
+    sample = [r["word"] for r in words.filter(sampled).select("word").collect()]
     by_length: dict[int, list[str]] = {}
     for word in sample:
         by_length.setdefault(len(word), []).append(word)

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from auditlens.llm.words import slices
 from auditlens.session import materialize
 
-# Labelled documents that the lexicon is learned from, at most.
+# Labelled documents that the lexicon is learned from, about this many at most.
 TRAIN_ROWS = 20_000
 # Letters of a lexicon entry.
 MIN_LETTERS, MAX_LETTERS = 4, 10
@@ -165,14 +165,14 @@ def _curve(evidence: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
 
 
 def learn_lexicon(docs: DataFrame, labels: DataFrame, train_rows: int = TRAIN_ROWS) -> Lexicon:
-    """A lexicon from at most ``train_rows`` documents that ``labels`` (doc_id, toxic) marks as 1 or 0.
+    """A lexicon from about ``train_rows`` documents at most that ``labels`` (doc_id, toxic) marks as 1 or 0.
 
-    If they are more, those with the smallest hash of doc_id are taken.  Of
-    several labels of one document the highest counts.  Without documents of
+    If they are more, a hash of doc_id chooses them.  Of several labels of one
+    document the highest counts.  Without documents of
     both kinds nothing is learned, and every score is 0.
     """
     marked = labels.filter(F.col("toxic").isin(0, 1)).groupBy(F.col("doc_id").cast("long").alias("doc_id")).agg(F.max("toxic").cast("int").alias("toxic"))
-    chosen = marked.orderBy(F.xxhash64("doc_id"), "doc_id").limit(train_rows)
+    chosen = marked.filter(F.pmod(F.xxhash64("doc_id"), F.lit(max(marked.count(), 1))) < train_rows)
     train = materialize(docs.select(F.col("doc_id").cast("long"), "text").join(chosen, "doc_id").select("text", "toxic"), "toxicity-train")
     sizes = {r["toxic"]: r["count"] for r in train.groupBy("toxic").count().collect()}  # two rows
     toxic, clean = sizes.get(1, 0), sizes.get(0, 0)
@@ -192,7 +192,7 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, train_rows: int = TRAIN_RO
             found = [lexicon.evidence(t) for t in batch.column("text").fill_null("").to_pylist()]
             yield pa.RecordBatch.from_arrays([pa.array(found, pa.float64()), batch.column("toxic")], ["evidence", "toxic"])
 
-    rows = train.mapInArrow(weigh, "evidence double, toxic int").toPandas()  # at most train_rows
+    rows = train.mapInArrow(weigh, "evidence double, toxic int").toPandas()  # about train_rows at most
     lexicon.intercept, lexicon.slope = _curve(rows["evidence"].to_numpy(), rows["toxic"].to_numpy())
     return lexicon
 
