@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from auditlens.operators.ranks import average_ranks, order_rank
 from auditlens.schema import KEY
 
 # 2**16 hash buckets: the per-bucket counts stay small, and only the bucket
@@ -89,24 +90,12 @@ def checked_class_weight(train: DataFrame) -> float:
 
 
 def pct_rank(df: DataFrame, col: str, out: str, by: list[str] | None = None) -> DataFrame:
-    """Percentile rank with ties sharing their average rank: (smaller + (equal + 1) / 2) / n.
-
-    Counts per distinct value are accumulated over the (small) table of
-    distinct values and joined back, so no window spans the whole group.
-    """
+    """Percentile rank with ties sharing their average rank: (smaller + (equal + 1) / 2) / n."""
     by = by or []
-    counts = df.groupBy(*by, col).agg(F.count("*").alias("_eq"))
-    w = Window.partitionBy(*by).orderBy(col) if by else Window.partitionBy(F.lit(1)).orderBy(col)
-    w_all = Window.partitionBy(*by) if by else Window.partitionBy(F.lit(1))
-    ranks = counts.withColumn("_below", F.sum("_eq").over(w.rowsBetween(Window.unboundedPreceding, -1))).withColumn(
-        "_n", F.sum("_eq").over(w_all)
-    )
-    ranks = ranks.select(
-        *by,
-        col,
-        ((F.coalesce(F.col("_below"), F.lit(0)) + (F.col("_eq") + 1) / 2) / F.col("_n")).alias(out),
-    )
-    return df.join(ranks, [*by, col])
+    sizes = df.groupBy(*by).agg(F.count("*").alias("_size"))
+    ranked = average_ranks(df, col, "_rank", by)
+    ranked = ranked.join(sizes, by) if by else ranked.crossJoin(sizes)  # sizes is one row without ``by``
+    return ranked.withColumn(out, F.col("_rank") / 2 / F.col("_size")).drop("_rank", "_size")
 
 
 def top_fraction(df: DataFrame, score: str, fraction: float, by: str, key: list[str] = KEY) -> DataFrame:
@@ -122,21 +111,25 @@ def top_fraction(df: DataFrame, score: str, fraction: float, by: str, key: list[
 
 
 def pseudo_label(split: DataFrame, fraction: float = 0.005, key: list[str] = KEY) -> DataFrame:
-    """When no row is positive, label 1 the top ``fraction`` of each split by the sum of two ranks.
+    """Final labels of a split dataset: the observed ones, or marks by complexity and churn when none is positive.
 
-    The score is pct_rank(complexity) + pct_rank(lines_added) within the
-    split.  Adds ``label_source`` ('observed' or 'pseudo'); with any positive
-    row present the labels stay as they are.
+    Without any positive row, the floor(n * ``fraction``) rows of each split with
+    the highest sum of their ranks by complexity and by lines_added get label 1;
+    equal values share their average rank, ties go by ascending key.  Adds
+    ``label_source``: 'pseudo' for those rows, 'cve' for all others.
     """
-    any_positive = split.agg(F.max("label").alias("_max"))
-    ranked = pct_rank(split, "complexity", "_pc", ["split"])
-    ranked = pct_rank(ranked, "lines_added", "_pl", ["split"])
-    ranked = ranked.withColumn("_score", (F.col("_pc") + F.col("_pl")) / 2)
-    chosen = top_fraction(ranked, "_score", fraction, "split", key)
-    chosen = chosen.crossJoin(F.broadcast(any_positive))  # one row
-    pseudo = F.col("chosen") & (F.coalesce(F.col("_max"), F.lit(0)) == 0)
-    return chosen.select(
+    if split.filter(F.col("label") == 1).isEmpty():
+        ranked = average_ranks(split.select(*key, "split", "complexity", "lines_added"), "complexity", "_complexity", ["split"])
+        ranked = average_ranks(ranked, "lines_added", "_churn", ["split"])
+        order = [F.desc("_both"), *[F.col(k) for k in key]]
+        ranked = order_rank(ranked.select(*key, "split", (F.col("_complexity") + F.col("_churn")).alias("_both")), order, ["split"])
+        quotas = split.groupBy("split").agg(F.floor(F.count("*") * F.lit(fraction)).alias("_quota"))
+        marked = ranked.join(quotas, "split").filter(F.col("rank") <= F.col("_quota")).select(*key, F.lit(1).alias("_marked"))
+        rows = split.join(marked, key, "left")
+    else:
+        rows = split.withColumn("_marked", F.lit(None).cast("int"))
+    return rows.select(
         *[c for c in split.columns if c != "label"],
-        F.when(pseudo, F.lit(1)).otherwise(F.col("label")).cast("int").alias("label"),
-        F.when(pseudo, F.lit("pseudo")).otherwise(F.lit("observed")).alias("label_source"),
+        F.coalesce("_marked", F.col("label")).cast("int").alias("label"),
+        F.when(F.col("_marked") == 1, F.lit("pseudo")).otherwise(F.lit("cve")).alias("label_source"),
     )

@@ -24,6 +24,7 @@ from auditlens.operators import snapshots as sn
 from auditlens.operators import static as st
 from auditlens.plans.build import DatasetBuild
 from auditlens.plans.modeling import RiskModelStudy, data_fingerprint
+from auditlens.plans.resume import resume
 from auditlens.schema import CVE_COLUMNS, FEATURES, HISTORY_DATASET_COLUMNS, HISTORY_FEATURES, KEY, TRAINING_DATASET_COLUMNS
 from auditlens.session import fresh_path, materialize, prepare, work_dir
 from auditlens.sources import feeds as fd
@@ -50,9 +51,8 @@ def feed_landing_load(spark: SparkSession, data_dir: str) -> DataFrame:
     files = tb.feed_files(spark, data_dir)
     items = fd.item_summary(fd.feed_items(files))
     base = _out(spark, data_dir, "landed-feeds")
-    fd.rejected(files).write.mode("overwrite").parquet(f"{base}/rejected")
-    items.write.mode("overwrite").parquet(f"{base}/items")
-    return spark.read.parquet(f"{base}/items")
+    sinks.publish(fd.rejected(files), f"{base}/rejected")
+    return sinks.publish(items, f"{base}/items")
 
 
 def cve_core_fields(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -153,8 +153,7 @@ def cve_table_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """The CVE table, written as a new version of the cves table and read back."""
     spark = prepare(spark)
     table = cv.cve_table(tb.nvd_items(spark, data_dir))
-    _, path = sinks.write_version(table.select(*CVE_COLUMNS), _out(spark, data_dir, "cves"))
-    return spark.read.parquet(path)
+    return sinks.publish(table.select(*CVE_COLUMNS), _out(spark, data_dir, "cves"))
 
 
 # DuckDB statement of the CVE table: the fields of the last item per id in
@@ -190,10 +189,8 @@ def cve_batch_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     items = tb.nvd_items(spark, data_dir)
     yearly = F.col("feed_file").rlike(r"^nvdcve-1\.1-\d{4}\.json$")
     base = fresh_path(spark, "cves-upsert")
-    sinks.write_version(cv.cve_table(items.filter(yearly)).select(*CVE_COLUMNS), base)
-    existing = sinks.read_version(spark, base)
-    _, path = sinks.write_version(cv.upsert(existing, items.filter(~yearly)), base)
-    return spark.read.parquet(path)
+    existing = sinks.publish(cv.cve_table(items.filter(yearly)).select(*CVE_COLUMNS), base)
+    return sinks.publish(cv.upsert(existing, items.filter(~yearly)), base)
 
 
 def cve_stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -207,8 +204,7 @@ def cve_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The CVE table with products as JSON text, exported as one CSV file set with a header."""
     spark = prepare(spark)
     rows = cv.export_rows(cv.cve_table(tb.nvd_items(spark, data_dir)))
-    path = _out(spark, data_dir, "cve-export")
-    sinks.export_csv(rows, path)
+    sinks.export_csv(rows, sinks.new_version_path(spark, _out(spark, data_dir, "cve-export")))
     return rows
 
 
@@ -338,9 +334,7 @@ def labeled_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labelled snapshot series, written as the snapshots table."""
     spark = prepare(spark)
     snaps = DatasetBuild(spark, data_dir).labeled_snapshots
-    path = _out(spark, data_dir, "snapshots")
-    snaps.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return sinks.publish(snaps, _out(spark, data_dir, "snapshots"))
 
 
 def labeled_snapshots_compat(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -491,34 +485,15 @@ def history_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     spark = prepare(spark)
     ds = DatasetBuild(spark, data_dir).history_dataset
     base = _out(spark, data_dir, "history-dataset")
-    sinks.write_dataset(ds, f"{base}/parquet")
-    parquet = spark.read.parquet(f"{base}/parquet").select(*HISTORY_DATASET_COLUMNS)
-    sinks.export_csv(parquet, f"{base}/csv")
-    return sinks.read_csv_by_name(spark, f"{base}/csv", ds.schema)
+    stored = sinks.publish(ds, f"{base}/parquet", ["repo_name"])
+    csv = sinks.export_csv(stored, sinks.new_version_path(spark, f"{base}/csv"))
+    return sinks.read_csv_by_name(spark, csv, ds.schema)
 
 
 def history_dataset_resume(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Add exactly the missing keys of the history dataset to its output; returns the whole output."""
-    spark = prepare(spark)
-    out = output or _out(spark, data_dir, "history-dataset-resumable")
     b = DatasetBuild(spark, data_dir)
-    _resume(b, out, b.history_dataset_for, HISTORY_DATASET_COLUMNS)
-    return spark.read.parquet(out).select(*HISTORY_DATASET_COLUMNS)
-
-
-def _resume(b: DatasetBuild, out: str, build_rows, columns: list[str]) -> None:
-    """Append rows for the dataset-profile tree files whose key is not yet in ``out``.
-
-    Finished keys are skipped before any feature is computed; the new rows
-    are appended in one job, so a stop leaves either all of them or none
-    committed, and a rerun adds only what is still missing.
-    """
-    done = sinks.read_if_present(b.spark, out)
-    pending = b.dataset_tree_files
-    if done is not None:
-        pending = pending.join(done.select(*KEY), KEY, "left_anti")
-    rows = build_rows(materialize(pending, "pending-files"))
-    rows.select(*columns).write.mode("append").partitionBy("repo_name").parquet(out)
+    return resume(b, output or _out(spark, data_dir, "history-dataset-resumable"), b.history_dataset_for, HISTORY_DATASET_COLUMNS)
 
 
 def dataset_preview(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -617,11 +592,8 @@ def training_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def training_dataset_resume(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Append the training-dataset rows of files not yet written; returns the whole output."""
-    spark = prepare(spark)
-    out = output or _out(spark, data_dir, "training-dataset-resumable")
     b = DatasetBuild(spark, data_dir)
-    _resume(b, out, b.training_dataset_for, TRAINING_DATASET_COLUMNS)
-    return spark.read.parquet(out).select(*TRAINING_DATASET_COLUMNS)
+    return resume(b, output or _out(spark, data_dir, "training-dataset-resumable"), b.training_dataset_for, TRAINING_DATASET_COLUMNS)
 
 
 # -- sampling, model and reports ---------------------------------------------
@@ -669,9 +641,7 @@ def risk_scoring(spark: SparkSession, data_dir: str, model_dir: str | None = Non
     if model_dir is not None:
         study.__dict__["model"] = md.load(RiskModelStudy(DatasetBuild(spark, model_dir)).model_path)
     scored = study.scored.select(*KEY, "snapshot_date", "risk_score", "verdict")
-    path = _out(spark, data_dir, "scored")
-    scored.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return sinks.publish(scored, _out(spark, data_dir, "scored"))
 
 
 def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -730,8 +700,8 @@ def request_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     spark = prepare(spark)
     validated = materialize(rq.validate(tb.score_requests(spark, data_dir)), "validated-requests")
     base = _out(spark, data_dir, "requests")
-    rq.valid_requests(validated).write.mode("overwrite").parquet(f"{base}/valid")
-    rq.rejected_requests(validated).write.mode("overwrite").parquet(f"{base}/rejected")
+    sinks.publish(rq.valid_requests(validated), f"{base}/valid")
+    sinks.publish(rq.rejected_requests(validated), f"{base}/rejected")
     return validated.select("request_id", "is_valid", "failed_fields")
 
 

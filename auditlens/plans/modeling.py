@@ -1,10 +1,10 @@
-"""Training, storing and reusing the risk model of a data folder.
+"""The saved dataset that all model jobs read, and the risk model trained on it.
 
-``RiskModelStudy`` ties the history dataset to its seeded stratified split,
-the class-weighted model trained on the train rows, the model's saved copy
-and the scored rows.  The model is saved below the work folder under a name
-derived from the data folder, so scoring jobs load the saved model instead of
-training again.
+``RiskModelStudy`` builds the full dataset of a data folder once, with its final
+labels and its train/test split, and saves it below the work folder.  Training,
+scoring and reports all read that table.  It and the model are named after the
+state of the source tables, so a model is only ever used with the rows and the
+split it was trained on.
 """
 
 from __future__ import annotations
@@ -20,12 +20,28 @@ from auditlens.operators import model as md
 from auditlens.operators import sampling as sp
 from auditlens.operators.static import static_metrics
 from auditlens.plans.build import DatasetBuild
-from auditlens.schema import FEATURES, KEY, STATIC_FEATURES
+from auditlens.schema import FEATURES, KEY, RELABELED_DATASET_COLUMNS, STATIC_FEATURES
 from auditlens.session import materialize, work_dir
+from auditlens.sources import sinks
+from auditlens.sources.tables import table_path
+
+# Tables that the dataset is built from.
+DATASET_TABLES = ["branches", "commits", "repositories", "nvd_items", "file_changes", "blobs"]
+
+
+def _digest(text: str) -> str:
+    return hashlib.sha1(text.encode()).hexdigest()[:16]
 
 
 def data_fingerprint(data_dir: str) -> str:
-    return hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:16]
+    """A name for a data folder, whatever it holds."""
+    return _digest(data_dir.rstrip("/"))
+
+
+def tables_state(spark, data_dir: str, names: list[str]) -> str:
+    """A name for the present content of some tables: it changes when a file is added, removed or written anew."""
+    paths = [table_path(data_dir, name) for name in names]
+    return _digest(repr([sinks.stored_files(spark, p) + sinks.stored_files(spark, f"{p}/*") for p in paths]))
 
 
 class RiskModelStudy:
@@ -36,21 +52,43 @@ class RiskModelStudy:
         self.test_fraction = test_fraction
         self.seed = seed
 
+    @cached_property
+    def _name(self) -> str:
+        state = tables_state(self.spark, self.build.data_dir, DATASET_TABLES)
+        return f"{state}-f{self.test_fraction}-s{self.seed}"
+
+    @property
+    def dataset_path(self) -> str:
+        return f"{work_dir(self.spark)}/datasets/{self._name}"
+
     @property
     def model_path(self) -> str:
-        return f"{work_dir(self.spark)}/models/risk-{data_fingerprint(self.build.data_dir)}-t{self.n_trees}"
+        return f"{work_dir(self.spark)}/models/risk-{self._name}-t{self.n_trees}"
 
-    @cached_property
-    def dataset(self) -> DataFrame:
-        """Rows of the history dataset with all eleven features; static ones are 0 where a file has no functions."""
+    def _build_rows(self) -> DataFrame:
+        """The history dataset with static features (0 where a file has none), split and final labels."""
         static = static_metrics(self.build.dataset_tree_files, self.build.blobs).select(*KEY, *STATIC_FEATURES)
         rows = self.build.history_dataset.join(static, KEY, "left").fillna(0, STATIC_FEATURES)
-        return materialize(rows, "model-dataset")
+        split = materialize(sp.stratified_split(materialize(rows, "model-dataset"), self.test_fraction, self.seed), "split")
+        return sp.pseudo_label(split).select(*RELABELED_DATASET_COLUMNS)
+
+    @cached_property
+    def relabeled(self) -> DataFrame:
+        """The saved dataset with its final labels; built and saved first if there is none for these tables."""
+        try:
+            return sinks.read_version(self.spark, self.dataset_path)
+        except FileNotFoundError:
+            return sinks.publish(self._build_rows(), self.dataset_path)
 
     @cached_property
     def split(self) -> DataFrame:
-        """The dataset with its stored ``split`` column, reused by every later stage."""
-        return materialize(sp.stratified_split(self.dataset, self.test_fraction, self.seed), "split")
+        """The saved dataset with the labels that CVEs give, pseudo-labels left out."""
+        observed = F.when(F.col("label_source") == "cve", F.col("label")).otherwise(F.lit(0)).cast("int")
+        return self.relabeled.withColumn("label", observed)
+
+    @property
+    def dataset(self) -> DataFrame:
+        return self.split
 
     @property
     def train_rows(self) -> DataFrame:
@@ -82,5 +120,26 @@ class RiskModelStudy:
 
     @cached_property
     def test_predictions(self) -> DataFrame:
-        s = md.score(self.model, self.test_rows)
-        return s.select(*KEY, F.col("label").cast("int").alias("label"), "risk_score", F.col("prediction").cast("int").alias("prediction"))
+        return predictions(self.model, self.test_rows)
+
+
+def predictions(model: PipelineModel, rows: DataFrame, *columns: str) -> DataFrame:
+    """KEY, label, risk_score and prediction of ``rows``, with further ``columns`` of theirs."""
+    s = md.score(model, rows)
+    return s.select(*KEY, *columns, F.col("label").cast("int").alias("label"), "risk_score", F.col("prediction").cast("int").alias("prediction"))
+
+
+def pseudo_label_training(rows: DataFrame, model_path: str, test_fraction: float = 0.2, seed: int = 42, n_trees: int = md.N_TREES) -> DataFrame:
+    """Split rows without known vulnerabilities, mark the likeliest, train on the marks and score the test rows.
+
+    The model is saved at ``model_path``, apart from those trained on CVEs.  Fails
+    if no train row can be marked, which takes 200 of them.
+    """
+    split = materialize(sp.stratified_split(md.feature_frame(rows), test_fraction, seed), "split")
+    marked = materialize(sp.pseudo_label(split), "pseudo-labels")
+    train = marked.filter(F.col("split") == "train")
+    if train.filter(F.col("label") == 1).isEmpty():
+        raise ValueError(f"{train.count()} train rows are too few to mark any as positive: pseudo-labels take at least 200")
+    model = md.train(train, n_trees)
+    md.save(model, model_path)
+    return predictions(model, marked.filter(F.col("split") == "test"), "complexity", "lines_added")

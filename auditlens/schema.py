@@ -35,6 +35,9 @@ HISTORY_DATASET_COLUMNS = HISTORY_FEATURES + ["file_path", "commit_hash", "snaps
 # Column layout of the full training dataset.
 TRAINING_DATASET_COLUMNS = FEATURES + ["file_path", "commit_hash", "snapshot_date", "repo_name", "label"]
 
+# Column layout of the saved dataset that all model jobs read.
+RELABELED_DATASET_COLUMNS = TRAINING_DATASET_COLUMNS + ["split", "label_source"]
+
 CVE_COLUMNS = [
     "id",
     "description",

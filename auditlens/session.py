@@ -61,17 +61,13 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def work_dir(spark: SparkSession) -> str:
-    """Folder for tables, models and datasets that jobs write."""
-    d = spark.conf.get(WORK_DIR_CONF, None) or spark.conf.get("spark.checkpoint.dir", None)
-    if d:
-        return d.rstrip("/") + ("" if spark.conf.get(WORK_DIR_CONF, None) else "/auditlens-work")
-    return checkpoint_dir(spark).rstrip("/") + "/auditlens-work"
-
-
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` as a reliable checkpoint so later rounds start fresh."""
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Folder for tables, models and datasets that jobs write; the same for every application with the same settings."""
+    named = spark.conf.get(WORK_DIR_CONF, None)
+    if named:
+        return named.rstrip("/")
+    shared = spark.conf.get("spark.checkpoint.dir", None)
+    # Spark gives each application a checkpoint folder of its own below the one that was set.
+    return (shared or checkpoint_dir(spark).rstrip("/").rsplit("/", 1)[0]).rstrip("/") + "/auditlens-work"
 
 
 def materialize(df: DataFrame, name: str) -> DataFrame:

@@ -1,9 +1,9 @@
-"""Writers: versioned tables, partitioned datasets, CSV interchange, append-only resume.
+"""Writers: versioned tables and CSV interchange.
 
-Versioned tables live in ``<base>/v=<n>`` folders.  A new version is written
-to its own folder and becomes current only once complete, so readers of the
-previous version are never disturbed and a failed write leaves no partial
-current table.
+A table is a folder of versions, ``<base>/v=<n>``.  Each write makes a new
+folder, which becomes the current version once Spark has marked it complete.
+So readers of earlier versions are never disturbed, nothing written before is
+changed or removed, and a failed write leaves no partial current table.
 """
 
 from __future__ import annotations
@@ -14,55 +14,56 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def list_versions(spark: SparkSession, base: str) -> list[int]:
-    """Complete versions of a table, oldest first.
+def stored_files(spark: SparkSession, pattern: str) -> list[tuple[str, int, int]]:
+    """(path, bytes, modification time) of the files and folders that match a pattern, in any store Spark can read."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
+    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path)
+    return sorted((str(f.getPath()), f.getLen(), f.getModificationTime()) for f in found or [])
 
-    The ``v=<n>`` folders are discovered as a partition column; a version
-    whose write did not commit holds no data file and is not listed.
-    """
-    try:
-        rows = spark.read.parquet(base).select("v").distinct().collect()  # one row per version
-    except AnalysisException:
-        return []
-    return sorted(int(r["v"]) for r in rows)
+
+def _numbers(paths: list[tuple[str, int, int]]) -> list[int]:
+    return sorted(int(path.split("/v=")[-1].split("/")[0]) for path, _, _ in paths)
+
+
+def list_versions(spark: SparkSession, base: str) -> list[int]:
+    """Complete versions of a table, oldest first; empty ones count."""
+    return _numbers(stored_files(spark, f"{base.rstrip('/')}/v=*/_SUCCESS"))
 
 
 def version_path(base: str, version: int) -> str:
     return f"{base.rstrip('/')}/v={version:06d}"
 
 
-def write_version(df: DataFrame, base: str) -> tuple[int, str]:
-    """Write ``df`` as the next version of the table at ``base``; returns (version, path)."""
-    spark = df.sparkSession
-    versions = list_versions(spark, base)
-    nxt = (versions[-1] + 1) if versions else 1
-    path = version_path(base, nxt)
-    df.write.mode("overwrite").parquet(path)
-    return nxt, path
+def new_version_path(spark: SparkSession, base: str) -> str:
+    """The folder of the next version; one that a stopped write has left behind is passed over."""
+    taken = _numbers(stored_files(spark, f"{base.rstrip('/')}/v=*"))
+    return version_path(base, taken[-1] + 1 if taken else 1)
+
 
+def publish(df: DataFrame, base: str, partition_by: list[str] | None = None) -> DataFrame:
+    """Write ``df`` as the next version of the table at ``base`` and read it back with the same columns and types."""
+    path = new_version_path(df.sparkSession, base)
+    df.write.partitionBy(*(partition_by or [])).parquet(path)
+    return read_parquet(df.sparkSession, path, df.schema)
 
-def read_version(spark: SparkSession, base: str, version: int | None = None) -> DataFrame:
+
+def read_version(spark: SparkSession, base: str, version: int | None = None, schema: T.StructType | None = None) -> DataFrame:
     """The given or latest complete version of a table."""
     versions = list_versions(spark, base)
     if not versions:
         raise FileNotFoundError(f"no complete version of the table at {base}")
-    v = versions[-1] if version is None else version
-    return spark.read.parquet(version_path(base, v))
+    path = version_path(base, versions[-1] if version is None else version)
+    return read_parquet(spark, path, schema) if schema else spark.read.parquet(path)
 
 
-def write_dataset(df: DataFrame, path: str) -> str:
-    """Write a dataset as Parquet partitioned by repository."""
-    df.write.mode("overwrite").partitionBy("repo_name").parquet(path)
-    return path
+def read_parquet(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """A Parquet table with given types, so that folder names such as ``repo_name=007`` stay text."""
+    return spark.read.schema(schema).parquet(path).select(*schema.names)
 
 
 def export_csv(df: DataFrame, path: str) -> str:
-    """Write one CSV file set with a header."""
-    (
-        df.write.mode("overwrite")
-        .options(header=True, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, escape='"')
-        .csv(path)
-    )
+    """Write one CSV file set with a header to a new folder."""
+    df.write.options(header=True, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, escape='"').csv(path)
     return path
 
 
@@ -72,9 +73,9 @@ def read_csv_by_name(spark: SparkSession, path: str, schema: T.StructType) -> Da
     return raw.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
-def read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
+def read_if_present(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame | None:
     """The Parquet table at ``path``, or None when nothing has been written there."""
     try:
-        return spark.read.parquet(path)
+        return read_parquet(spark, path, schema) if schema else spark.read.parquet(path)
     except AnalysisException:
         return None

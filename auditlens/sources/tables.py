@@ -67,7 +67,3 @@ def feed_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scoring requests, one row per request id (resent rows are copies)."""
     return read_table(spark, data_dir, "score_requests").select("request_id", "body").dropDuplicates(["request_id"])
-
-
-def non_empty(col: str) -> F.Column:
-    return F.col(col).isNotNull() & (F.col(col) != "")
