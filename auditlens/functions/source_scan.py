@@ -7,9 +7,11 @@ its lines of code, cyclomatic complexity and token count.
 
 * C and C++: a function is a brace block at file level, or inside namespaces,
   ``extern "C"`` blocks and classes, whose opening brace follows a parameter
-  list ``name(...)`` (optionally followed by qualifiers such as ``const`` and
-  by member initialisers); it ends at the matching closing brace.  Code
-  outside any function is not counted.
+  list ``name(...)`` (optionally followed by qualifiers such as ``const``, by
+  attributes, a trailing return type, old-style parameter declarations or member
+  initialisers); it ends at the matching closing brace.  Code outside any
+  function is not counted.  Of an ``#if`` with alternatives, those that open or
+  close a block on their own are left out, as the first branch does so too.
 * Python: a function runs from its ``def`` line to the last following code
   line indented deeper than the ``def``; a line belongs to the innermost
   function that contains it.
@@ -30,7 +32,7 @@ PY_DECISIONS = {"if", "elif", "for", "while", "except", "and", "or"}
 # Words that may precede a parenthesised list and a brace without making a function.
 C_NOT_FUNCTIONS = {"if", "for", "while", "switch", "catch", "return", "sizeof", "do", "else", "defined"}
 # Words allowed between a parameter list and the function body.
-C_QUALIFIERS = {"const", "noexcept", "override", "final", "volatile", "throw", "mutable"}
+C_QUALIFIERS = {"const", "noexcept", "override", "final", "volatile", "throw", "mutable", "__attribute__", "__declspec"}
 # Words that open a block which can hold functions.
 C_SCOPES = {"namespace", "extern", "class", "struct", "union"}
 
@@ -77,7 +79,7 @@ def _tokens(pattern: re.Pattern, text: str):
 
 def c_functions(text: str) -> list[tuple[str, int, int, int, int, int]]:
     """(name, start_line, end_line, nloc, complexity, token_count) of each C/C++ function."""
-    toks = [t for t in _tokens(_C_TOKEN, text) if t[0] not in ("comment", "pre")]
+    toks = _one_branch(t for t in _tokens(_C_TOKEN, text) if t[0] != "comment")
     out = []
     i = 0
     while i < len(toks):
@@ -99,6 +101,36 @@ def c_functions(text: str) -> list[tuple[str, int, int, int, int, int]]:
     return out
 
 
+def _one_branch(tokens) -> list:
+    """Tokens without directives, and without #else and #elif branches whose braces don't match among themselves."""
+    out, alternatives = [], []  # where the innermost alternative branch of each open #if begins, None in a first branch
+
+    def end_branch() -> None:
+        begin, depth = alternatives[-1], 0
+        if begin is None:
+            return
+        for t in out[begin:]:
+            depth += (t[:2] == ("op", "{")) - (t[:2] == ("op", "}"))
+            if depth < 0:
+                break
+        if depth:
+            del out[begin:]
+
+    for t in tokens:
+        if t[0] != "pre":
+            out.append(t)
+            continue
+        directive = t[1].lstrip("# \t")
+        if directive.startswith("if"):
+            alternatives.append(None)
+        elif alternatives and directive.startswith(("el", "endif")):
+            end_branch()
+            alternatives[-1] = len(out)
+            if directive.startswith("endif"):
+                alternatives.pop()
+    return out
+
+
 def _opens_scope(toks, brace: int) -> bool:
     """Whether the block at a brace is a namespace, linkage block or class rather than an initialiser or enum."""
     j = brace - 1
@@ -146,9 +178,23 @@ def _before_qualifiers(toks, j: int) -> int:
     return j
 
 
+def _parameters_end(toks, brace: int) -> int:
+    """Index of what ends the signature in front of a brace: past qualifiers, a return type behind '->' or old-style declarations."""
+    end = _before_qualifiers(toks, brace - 1)
+    if end < 0 or toks[end][1] in (")", "}"):
+        return end
+    old_style = toks[end][1] == ";"
+    j = end
+    while j >= 0 and toks[j][1] not in ("->", "(", ")", "{", "}", "=") and (old_style or toks[j][1] != ";"):
+        j -= 1
+    if j >= 0 and toks[j][1] == "->":
+        return _before_qualifiers(toks, j - 1)
+    return j if old_style and j >= 0 and toks[j][1] == ")" and toks[j + 1][0] == "word" else end
+
+
 def _c_signature_start(toks, brace: int):
     """Index of the function name token when the brace opens a function body."""
-    j = _before_qualifiers(toks, brace - 1)
+    j = _parameters_end(toks, brace)
     while j > 0 and toks[j][1] in (")", "}"):
         name = _opening(toks, j) - 1
         if name < 0:

@@ -91,67 +91,43 @@ def _like_pattern(alias: F.Column) -> F.Column:
     return F.concat(F.lit('%"'), escaped, F.lit('"%'))
 
 
-# Aliases holding '%' are tested by a broadcast pattern loop; this many at most.
-MAX_BROADCAST_PATTERNS = 10_000
+def _anchored(aliases: DataFrame) -> DataFrame:
+    """Each alias with its anchor: the longest part of the quoted alias that holds no '%', so that every match contains it.
 
-
-def _quoted_spans(text: DataFrame) -> DataFrame:
-    """(id, published_at, n, span): the text between every two quotes of products_text, n its length."""
-    quotes = F.expr("filter(sequence(1, greatest(length(products_text), 1)), i -> substring(products_text, i, 1) = '\"')")
-    pairs = F.expr(
-        "flatten(transform(q, i -> transform(filter(q, j -> j > i), j -> named_struct('s', i + 1, 'n', j - i - 1))))"
-    )
-    spans = text.select("id", "published_at", "products_text", quotes.alias("q")).select(
-        "id", "published_at", "products_text", F.explode(pairs).alias("p")
-    )
-    return spans.select(
-        "id", "published_at", F.col("p.n").alias("n"), F.expr("substring(products_text, p.s, p.n)").alias("span")
-    )
-
-
-def _wildcard_matches(text: DataFrame, aliases: DataFrame) -> DataFrame:
-    """Matches of aliases without '%' as equi-joins.
-
-    ``%"alias"%`` with '_' as the only wildcard matches exactly when some span
-    between two quotes of the text has the alias's length and equals the alias
-    once the span's characters at the alias's '_' positions are replaced by
-    '_'.  Spans meet only the few wildcard shapes (masks) of their length, then
-    join the aliases on (length, mask, masked span): no pattern is tested
-    against every row.
+    ``spans`` is a regular expression for all places in a text where an anchor of
+    that length may stand, and ``mask`` tells where the anchor has a '_'.
     """
-    shaped = aliases.select(
-        "repo_name",
-        "alias",
-        F.length("alias").alias("n"),
-        F.regexp_replace("alias", "[^_]", ".").alias("mask"),
-    )
-    masks = shaped.select("n", "mask").distinct()
-    masked = F.expr("array_join(zip_with(split(span, ''), split(mask, ''), (c, m) -> if(m = '_', '_', c)), '')")
-    cands = _quoted_spans(text).join(masks, "n").select("id", "published_at", "n", "mask", masked.alias("alias"))
-    return cands.join(shaped, ["n", "mask", "alias"]).select("repo_name", "id", "published_at")
+    parts = F.split(F.concat(F.lit('"'), F.col("alias"), F.lit('"')), "%")
+    anchor = F.reduce(parts, F.lit(""), lambda best, part: F.when(F.length(part) > F.length(best), part).otherwise(best))
+    opened = F.when(F.startswith("anchor", F.lit('"')), 1).otherwise(0)
+    closed = F.when(F.endswith("anchor", F.lit('"')) & (F.length("anchor") > 1), 1).otherwise(0)
+    inner = (F.length("anchor") - opened - closed).cast("string")
+    spans = F.concat(F.lit("(?s)(?=("), F.repeat(F.lit('"'), opened), F.lit(".{"), inner, F.lit("}"), F.repeat(F.lit('"'), closed), F.lit("))"))
+    return aliases.withColumn("anchor", anchor).withColumn("spans", spans).withColumn("mask", F.regexp_replace("anchor", "[^_]", "."))
 
 
 def project_cves_compat(cves: DataFrame, repositories: DataFrame) -> DataFrame:
     """(repo_name, id, published_at) by the original text pattern on the JSON product list.
 
     The original tests ``products_json LIKE '%"alias"%'`` ignoring ASCII case,
-    so '_' in an alias matches any one character.  Aliases without '%' are
-    matched by equi-joins (``_wildcard_matches``); the rare ones holding '%'
-    by a broadcast pattern loop, after checking that they are few.
+    so '_' in an alias matches any one character and '%' any text.  Each text is
+    cut only into pieces of the few lengths that aliases have, which then meet the
+    aliases in an equi-join; those holding '%' are tested in full afterwards.
     """
     aliases = repo_aliases(repositories).select("repo_name", cf.ascii_lower(F.col("alias")).alias("alias")).distinct()
+    anchored = _anchored(aliases)
     text = cves.select("id", "published_at", cf.ascii_lower(F.to_json("affected_products")).alias("products_text"))
-    plain = aliases.filter(~F.col("alias").contains("%"))
-    matched = _wildcard_matches(text, plain)
-    percent = aliases.filter(F.col("alias").contains("%"))
-    n_percent = percent.count()
-    if n_percent > MAX_BROADCAST_PATTERNS:
-        raise ValueError(f"{n_percent} aliases contain '%': too many to test as patterns (at most {MAX_BROADCAST_PATTERNS})")
-    if n_percent:
-        patterns = percent.select("repo_name", _like_pattern(F.col("alias")).alias("pattern"))
-        looped = text.join(F.broadcast(patterns), F.expr("products_text LIKE pattern")).select("repo_name", "id", "published_at")
-        matched = matched.unionByName(looped)
-    return matched.dropDuplicates(["repo_name", "id"])
+    shapes = anchored.select(F.struct("spans", "mask").alias("shape")).agg(F.collect_set("shape").alias("shapes"))
+    pieces = text.crossJoin(shapes).select("id", "products_text", F.explode("shapes").alias("shape"))  # one row
+    pieces = pieces.select("id", "shape", F.explode(F.array_distinct(F.expr("regexp_extract_all(products_text, shape.spans, 1)"))).alias("piece"))
+    masked = F.expr("if(contains(shape.mask, '_'), array_join(zip_with(split(piece, ''), split(shape.mask, ''), (c, m) -> if(m = '_', '_', c)), ''), piece)")
+    pieces = pieces.select("id", F.col("shape.spans").alias("spans"), F.col("shape.mask").alias("mask"), masked.alias("anchor"))
+    found = pieces.join(anchored, ["spans", "mask", "anchor"]).select("repo_name", "alias", "id").distinct()
+    sure = found.filter(~F.col("alias").contains("%")).join(cves.select("id", "published_at"), "id")
+    tested = found.filter(F.col("alias").contains("%")).withColumn("pattern", _like_pattern(F.col("alias"))).join(text, "id")
+    tested = tested.filter(F.expr("products_text LIKE pattern"))
+    both = sure.select("repo_name", "id", "published_at").unionByName(tested.select("repo_name", "id", "published_at"))
+    return both.dropDuplicates(["repo_name", "id"])
 
 
 def forward_label(

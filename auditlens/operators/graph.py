@@ -142,28 +142,39 @@ def reach_with_chain(sources: DataFrame, jumps: JumpTables, exact_depth: bool =
 def _close_over_merges(state: DataFrame, jumps: JumpTables, exact_depth: bool) -> DataFrame:
     """Add what merge edges reach until nothing new (or, with ``exact_depth``, nothing closer) appears.
 
-    Semi-naive rounds: only the merge-parent entries that are new (or closer)
-    are pushed down their first-parent chains, then merged into the state
-    with a minimum per (source, commit).  ``state`` stays closed under
-    first-parent descent, so a round costs the size of its new entries, not
-    of everything reached so far.
+    Only the commits that the last round added can lead to new ones, and only
+    those new ones are pushed down their first-parent chains and written.  What was
+    reached before is neither grouped nor written again, unless exact distances are
+    asked for: then a round may also bring known commits closer.
     """
     keys = ["repo_name", "source", "node"]
+    fresh = state
     while True:  # ends, as each round adds commits of a finite graph
         entries = (
-            state.join(jumps.other_edges, ["repo_name", "node"])
+            fresh.join(jumps.other_edges, ["repo_name", "node"])
             .groupBy("repo_name", "source", F.col("parent").alias("node"))
             .agg((F.min("dist") + 1).alias("dist"))
         )
-        known = state.select(*keys, F.col("dist").alias("known"))
-        news = entries.join(known, keys, "left")
-        news = news.filter(F.col("known").isNull() | ((F.col("dist") < F.col("known")) if exact_depth else F.lit(False)))
         # The round's entries are read twice; they are cached, not written,
-        # since a lost block is recomputed from the written state in one join.
-        news = news.select(*keys, "dist").cache()
+        # since a lost block is recomputed from written tables in one join.
+        news = _not_yet(entries, state, exact_depth).cache()
         if news.isEmpty():
             news.unpersist()
             return state
-        grown = descend(news, jumps).unionByName(state.select(*keys, "dist"))
-        state = materialize(grown.groupBy(*keys).agg(F.min("dist").alias("dist")), "reach")
+        grown = descend(news, jumps)
+        if exact_depth:
+            grown = grown.unionByName(state.select(*keys, "dist"))
+            fresh = state = materialize(grown.groupBy(*keys).agg(F.min("dist").alias("dist")), "reach")
+        else:
+            fresh = materialize(_not_yet(grown, state, False), "reach")
+            state = state.unionByName(fresh)
         news.unpersist()
+
+
+def _not_yet(entries: DataFrame, state: DataFrame, closer: bool) -> DataFrame:
+    """Entries that ``state`` lacks, or with ``closer`` also those it has only at a greater distance."""
+    keys = ["repo_name", "source", "node"]
+    if not closer:
+        return entries.join(state.select(*keys), keys, "left_anti").select(*keys, "dist")
+    known = entries.join(state.select(*keys, F.col("dist").alias("known")), keys, "left")
+    return known.filter(F.col("known").isNull() | (F.col("dist") < F.col("known"))).select(*keys, "dist")

@@ -81,37 +81,38 @@ def snapshot_trees(snapshots: DataFrame, changes: DataFrame, jumps: JumpTables,
     )
 
 
-def change_facts(changes: DataFrame, commits: DataFrame, blob_lines: DataFrame, compat: bool = False) -> DataFrame:
-    """Per file change: author, time and its added and deleted line counts.
+def counted_changes(changes: DataFrame, compat: bool = False) -> DataFrame:
+    """File changes with the line counts of their patch in place of its text, one per commit and path.
 
-    A root commit adds its blob's lines and deletes none; other commits count
-    their patch (``compat`` counts as the original tool did, reversed).
+    Counting comes first, so that no patch is sent to another task
+    (``compat`` counts as the original tool did, reversed).
     """
-    info = commits.select(
-        "commit_hash", "author_email", "committed_at", (F.size("parents") == 0).alias("is_root")
-    )
-    rows = changes.select("repo_name", "commit_hash", "file_path", "blob_id", "patch").join(info, "commit_hash")
-    # Only root commits read their blob's lines, so only those blobs are counted.
-    root_blobs = rows.filter(F.col("is_root")).select("blob_id").distinct()
-    rows = rows.join(blob_lines.join(root_blobs, "blob_id", "left_semi"), "blob_id", "left")
     if compat:
         added, deleted = tx.patch_minus_compat(F.col("patch")), tx.patch_plus_compat(F.col("patch"))
     else:
         added, deleted = tx.patch_added(F.col("patch")), tx.patch_deleted(F.col("patch"))
-    return rows.select(
-        "repo_name",
-        "commit_hash",
-        "file_path",
-        "author_email",
-        "committed_at",
-        F.when(F.col("is_root"), F.coalesce(F.col("n_lines"), F.lit(0).cast("long"))).otherwise(added).alias("lines_added"),
-        F.when(F.col("is_root"), F.lit(0).cast("long")).otherwise(deleted).alias("lines_deleted"),
-    )
+    counted = changes.select("repo_name", "commit_hash", "file_path", "blob_id", added.alias("lines_added"), deleted.alias("lines_deleted"))
+    return counted.dropDuplicates(["commit_hash", "file_path"])
+
+
+def change_facts(changes: DataFrame, commits: DataFrame, blob_lines: DataFrame) -> DataFrame:
+    """Per file change: author, time and its added and deleted line counts.
+
+    ``changes`` comes from ``counted_changes``.  A root commit has no patch: it
+    adds its blob's lines and deletes none.  Only its rows meet the blobs.
+    """
+    info = commits.select("commit_hash", "author_email", "committed_at", (F.size("parents") == 0).alias("is_root"))
+    columns = ["repo_name", "commit_hash", "file_path", "author_email", "committed_at"]
+    later = changes.join(info.filter(~F.col("is_root")), "commit_hash").select(*columns, "lines_added", "lines_deleted")
+    first = changes.select("repo_name", "commit_hash", "file_path", "blob_id").join(info.filter("is_root"), "commit_hash")
+    zero = F.lit(0).cast("long")
+    first = first.join(blob_lines, "blob_id", "left").select(*columns, F.coalesce("n_lines", zero).alias("lines_added"), zero.alias("lines_deleted"))
+    return later.unionByName(first)
 
 
 def blob_lines(blobs: DataFrame) -> DataFrame:
-    """(blob_id, n_lines) for every stored content."""
-    return blobs.select("blob_id", tx.blob_line_count(F.col("content")).alias("n_lines"))
+    """(blob_id, n_lines) for every stored content; copies are dropped after counting, so that no content is shuffled."""
+    return blobs.select("blob_id", tx.blob_line_count(F.col("content")).alias("n_lines")).dropDuplicates(["blob_id"])
 
 
 def history_features(

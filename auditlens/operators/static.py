@@ -49,6 +49,11 @@ def sniff_language(content: pd.Series) -> pd.Series:
     return pd.Series([source_scan.sniff_language(c) for c in content])
 
 
+# Spark copies deterministic functions into the filters it derives, which would scan each file twice.
+scan_functions = scan_functions.asNondeterministic()
+sniff_language = sniff_language.asNondeterministic()
+
+
 def language_of(path: Column) -> Column:
     """'c', 'cpp' or 'python' from a path's extension (any case); 'other' otherwise."""
     low = ascii_lower(path)

@@ -43,7 +43,7 @@ class DatasetBuild:
 
     @cached_property
     def changes(self) -> DataFrame:
-        return tb.file_changes(self.spark, self.data_dir)
+        return tb.file_changes(self.spark, self.data_dir, ["repo_name", "commit_hash", "file_path", "old_path", "blob_id"])
 
     @cached_property
     def items(self) -> DataFrame:
@@ -153,10 +153,11 @@ class DatasetBuild:
 
     @cached_property
     def blob_lines(self) -> DataFrame:
-        return hi.blob_lines(self.blobs)
+        return hi.blob_lines(tb.read_table(self.spark, self.data_dir, "blobs"))
 
     def facts(self, compat_lines: bool = False) -> DataFrame:
-        return hi.change_facts(self.changes, self.commits, self.blob_lines, compat=compat_lines)
+        changes = tb.read_table(self.spark, self.data_dir, "file_changes")
+        return hi.change_facts(hi.counted_changes(changes, compat_lines), self.commits, self.blob_lines)
 
     def history_features(self, compat_lines: bool = False, approx_authors: bool = False) -> DataFrame:
         return hi.history_features(

@@ -446,7 +446,7 @@ FROM (
 
 
 def blob_line_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    return hi.blob_lines(tb.blobs(prepare(spark), data_dir))
+    return hi.blob_lines(tb.read_table(prepare(spark), data_dir, "blobs"))
 
 
 # DuckDB statement of blob line counts: LF count plus one for an unterminated

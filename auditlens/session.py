@@ -35,8 +35,9 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
 
 
 def prepare(spark: SparkSession) -> SparkSession:
-    """Settings the jobs rely on for correct results (UTC day boundaries)."""
+    """Settings the jobs rely on for correct results: UTC day boundaries, and JSON objects whose last field of a name counts."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return spark
 
 

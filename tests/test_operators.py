@@ -2,17 +2,22 @@
 
 from __future__ import annotations
 
+import json
 import math
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
 from auditlens.functions import text as tx
+from auditlens.operators import cves as cv
 from auditlens.operators import history as hi
 from auditlens.operators import reports as rp
+from auditlens.operators import requests as rq
 from auditlens.operators import sampling as sp
 from auditlens.operators import snapshots as sn
+from auditlens.schema import FEATURES
 
 
 def test_main_branch_priority_then_byte_order(spark):
@@ -176,8 +181,6 @@ def _like(text: str, pattern: str) -> bool:
 
 
 def test_compat_alias_match_brute_force(spark):
-    from auditlens.operators import cves as cv
-
     # Made-up product lists and aliases, with wildcard characters in both.
     products = [
         ["hollow-kv"],
@@ -196,8 +199,6 @@ def test_compat_alias_match_brute_force(spark):
     )
     repositories = spark.createDataFrame(repos, "repo_name string, aliases array<string>")
     got = {(r.repo_name, r.id) for r in cv.project_cves_compat(cves, repositories).collect()}
-    import json
-
     want = set()
     for i, p in enumerate(products):
         text = json.dumps(p, separators=(",", ":"), ensure_ascii=False).lower()
@@ -205,3 +206,25 @@ def test_compat_alias_match_brute_force(spark):
             if any(_like(text, f'%"{a.lower()}"%') for a in aliases):
                 want.add((repo, f"CVE-{i}"))
     assert got == want
+
+
+def test_compat_match_takes_any_alias(spark):
+    products = [(1, ["alpha", "beta"]), (2, ["al-beta"]), (3, []), (4, ["x" * 40] * 3000 + ["tail"])]
+    cves = spark.createDataFrame([(f"CVE-{k}", None, p) for k, p in products], "id string, published_at timestamp, affected_products array<string>")
+    aliases = ["al%ta", "%", "_lpha", "%pha%", "tail", "a%x", "alpha___beta", "x_x%tail"]
+    repositories = spark.createDataFrame([(a, [a]) for a in aliases], "repo_name string, aliases array<string>")
+    got = {(r.repo_name, int(r.id[4:])) for r in cv.project_cves_compat(cves, repositories).collect()}
+
+    def matches(alias, listed):
+        text = "[" + ",".join(f'"{p}"' for p in listed) + "]"
+        pattern = "".join({"%": ".*", "_": "."}.get(c, re.escape(c)) for c in f'%"{alias}"%')
+        return re.fullmatch(pattern, text, re.S) is not None
+
+    assert got == {(a, k) for a in aliases for k, p in products if matches(a, p)}
+
+
+def test_repeated_request_fields_keep_the_last(spark):
+    body = json.dumps({f: 1 for f in FEATURES})
+    rows = [(1, body[:-1] + ', "nloc": 7}'), (2, body[:-1] + ', "nloc": "x"}'), (3, '{"nloc": null, ' + body[1:])]
+    got = {r.request_id: (r.is_valid, r.failed_fields, r.nloc) for r in rq.validate(spark.createDataFrame(rows, "request_id long, body string")).collect()}
+    assert got == {1: (True, [], 7), 2: (False, ["nloc"], None), 3: (True, [], 1)}

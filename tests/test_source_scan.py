@@ -52,3 +52,32 @@ def test_language_of_content():
     assert sniff_language(b"#include <a.h>\n/*\ndef f(x):\n*/\nint f(void) { return 0; }\n") == "c"
     assert sniff_language(b"class A : public B {\n  int x;\n};\n") == "c"
     assert sniff_language(b"a\x00b") == sniff_language(None) == "other"
+
+
+FORMS = """
+auto size(int a) -> std::vector<int> { return {a}; }
+int old_style(a, b) int a; char *b; { return a ? 1 : 2; }
+int marked(void) __attribute__((noinline)) { return 0; }
+#ifdef WIDE
+int twice(long a) {
+#else
+int twice(int a) {
+#endif
+  if (a) { return 1; }
+  return 0;
+}
+#if A
+int one(void) { return 1; }
+#elif B
+int two(void) { return 2; }
+#endif
+int last(int a);
+int values[] = { 1, 2 };
+struct point { int x; };
+static int after(void) { return 0; }
+"""
+
+
+def test_other_forms_of_c_functions():
+    found = [(name, complexity) for name, _, _, _, complexity, _ in c_functions(FORMS)]
+    assert found == [("size", 1), ("old_style", 2), ("marked", 1), ("twice", 2), ("one", 1), ("two", 1), ("after", 1)]
