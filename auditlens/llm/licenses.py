@@ -1,7 +1,7 @@
 """License notices: fixed phrases, and text blocks that contain most of a notice template.
 
 A block is a line and the words that follow it, as many as a notice can be
-wrapped over.  It matches a template when it holds at least a given share of the
+wrapped over; longer lines are cut into overlapping blocks.  It matches a template when it holds at least a given share of the
 template's distinct words.  The search is an exact set join.  All words are put
 in one order, rarest in the corpus first; a matching block must then hold one of
 the first few words of the template, which rules out nearly all blocks.  Length
@@ -58,12 +58,17 @@ def _phrases(found: Column) -> Column:
 
 
 def _blocks(text: Column, reach: int) -> Column:
-    """The words of every line that has any, each with the ``reach`` words after it, however many lines those take."""
+    """Runs of up to twice ``reach`` words, one every ``reach`` words of each line that has any, however many lines they take.
+
+    So ``reach`` words in a row always lie in one block, and words further apart than a block never do.
+    """
     lines = F.filter(F.transform(F.split(text, "\n"), license_words), lambda line: F.size(line) > 0)
     # Of a later line no more than its first words can be within reach.
     parts = let(lines, lambda x: F.struct(x.alias("lines"), F.transform(x, lambda line: F.slice(line, 1, reach)).alias("heads")))
     after = lambda heads, i: F.slice(F.flatten(F.slice(heads, i + 2, reach)), 1, reach)
-    return let(parts, lambda p: F.transform(p["lines"], lambda line, i: F.concat(line, after(p["heads"], i))))
+    starts = lambda line: F.sequence(F.lit(0), F.floor((F.size(line) - 1) / reach).cast("int"))
+    cut = lambda line, run: F.transform(starts(line), lambda k: F.slice(run, k * reach + 1, 2 * reach))
+    return let(parts, lambda p: F.flatten(F.transform(p["lines"], lambda line, i: let(F.concat(line, after(p["heads"], i)), lambda run: cut(line, run)))))
 
 
 def license_notices(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATES, share: float = 0.9) -> DataFrame:

@@ -79,3 +79,14 @@ def test_empty_tables(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert quality_verdicts(empty).collect() == []
     assert license_notices(empty).collect() == []
+
+
+def test_words_far_apart_on_a_long_line_are_no_notice(spark):
+    words = [f"w{k}" for k in range(5000)]
+    for k, word in enumerate(["released", "under", "the", "mit", "license"]):
+        words[1000 * k] = word
+    near = [f"w{k}" for k in range(5000)]
+    near[3001:3001] = "released here under the mit open license".split()
+    rows = [(1, " ".join(words), "", ""), (2, " ".join(near), "", ""), (3, "long " * 300_000, "", "")]
+    got = {r.doc_id: (r.labels, r.score) for r in license_notices(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert got == {1: ("", 0.0), 2: ("mit", 1.0), 3: ("", 0.0)}
