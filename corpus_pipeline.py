@@ -20,7 +20,7 @@ from auditlens.session import materialize
 from auditlens.sources.tables import read_table
 
 # Shingles in common from which one document is a copy of another.
-SIMILAR_PERCENT = 85
+SIMILAR_PERCENT = 80
 
 
 def quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
