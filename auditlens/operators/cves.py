@@ -50,9 +50,8 @@ def cve_table(items: DataFrame, compat: bool = False) -> DataFrame:
     return latest_per_id(cve_rows(items, compat))
 
 
-def upsert(existing: DataFrame, incoming_items: DataFrame, compat: bool = False) -> DataFrame:
-    """Replace whole rows of ``existing`` by the latest incoming row of the same id."""
-    incoming = latest_per_id(cve_rows(incoming_items, compat))
+def replace_rows(existing: DataFrame, incoming: DataFrame) -> DataFrame:
+    """``existing`` with whole rows replaced by the incoming ones of the same id."""
     kept = existing.select(*CVE_COLUMNS).join(incoming.select("id"), "id", "left_anti")
     return kept.unionByName(incoming.select(*CVE_COLUMNS))
 

@@ -183,14 +183,28 @@ def cve_table_compat(spark: SparkSession, data_dir: str) -> DataFrame:
     return cv.cve_table(tb.nvd_items(prepare(spark), data_dir), compat=True).select(*CVE_COLUMNS)
 
 
+def _merged_cves(existing: DataFrame, incoming: DataFrame, base: str) -> DataFrame:
+    """Store ``existing`` as a keyed table, merge the ``incoming`` rows into the parts they touch, and return the result."""
+    schema = existing.select(*CVE_COLUMNS).schema
+    for rows in (existing, incoming):
+        sinks.merge_into_parts(materialize(rows.select(*CVE_COLUMNS), "cve-rows"), base, "id", schema, cv.replace_rows)
+    return sinks.read_parts(existing.sparkSession, base, schema)
+
+
 def cve_batch_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Yearly feeds form the existing table; the other feeds are merged in as a new version."""
     spark = prepare(spark)
     items = tb.nvd_items(spark, data_dir)
     yearly = F.col("feed_file").rlike(r"^nvdcve-1\.1-\d{4}\.json$")
-    base = fresh_path(spark, "cves-upsert")
-    existing = sinks.publish(cv.cve_table(items.filter(yearly)).select(*CVE_COLUMNS), base)
-    return sinks.publish(cv.upsert(existing, items.filter(~yearly)), base)
+    return _merged_cves(cv.cve_table(items.filter(yearly)), cv.cve_table(items.filter(~yearly)), fresh_path(spark, "cves-upsert"))
+
+
+def feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the items of all valid landed feeds into the CVE table; files that can't be loaded are listed apart with their error."""
+    spark = prepare(spark)
+    files, known = tb.feed_files(spark, data_dir), tb.nvd_items(spark, data_dir)
+    sinks.publish(fd.rejected(files), f"{_out(spark, data_dir, 'landed-feeds')}/rejected")
+    return _merged_cves(cv.cve_table(known), cv.cve_table(fd.typed_items(fd.feed_items(files), known.schema)), fresh_path(spark, "cves-ingest"))
 
 
 def cve_stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,6 +17,7 @@ from collections.abc import Iterator
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 GZIP_MAGIC = b"\x1f\x8b"
 ITEM_BATCH = 2000
@@ -93,6 +94,13 @@ def item_summary(items: DataFrame) -> DataFrame:
     )
 
 
+def typed_items(items: DataFrame, schema: T.StructType) -> DataFrame:
+    """Extracted items with the nested columns of ``schema``, the layout of stored feed items; absent fields are null."""
+    fields = T.StructType([f for f in schema if f.name not in ("feed_file", "item_pos")])
+    parsed = items.select("feed_file", "item_pos", F.from_json(F.to_json("item"), fields).alias("x"))
+    return parsed.select("feed_file", "item_pos", "x.*")
+
+
 def rejected(feed_files: DataFrame) -> DataFrame:
     """(feed_file, error) of every file that could not be loaded."""
     return feed_check(feed_files).filter(~F.col("is_valid")).select("feed_file", "error")

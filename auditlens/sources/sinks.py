@@ -1,4 +1,4 @@
-"""Writers: versioned tables and CSV interchange.
+"""Writers: versioned tables, keyed tables that take small updates, and CSV interchange.
 
 A table is a folder of versions, ``<base>/v=<n>``.  Each write makes a new
 folder, which becomes the current version once Spark has marked it complete.
@@ -8,6 +8,8 @@ changed or removed, and a failed write leaves no partial current table.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -79,3 +81,38 @@ def read_if_present(spark: SparkSession, path: str, schema: T.StructType | None
         return read_parquet(spark, path, schema) if schema else spark.read.parquet(path)
     except AnalysisException:
         return None
+
+
+# Parts of a keyed table.
+PARTS = 64
+
+
+def part_of(key: str) -> F.Column:
+    return F.pmod(F.xxhash64(key), F.lit(PARTS)).cast("int")
+
+
+def read_parts(spark: SparkSession, base: str, schema: T.StructType, version: int | None = None, parts: set[int] | None = None) -> DataFrame:
+    """A keyed table at the given or latest version: of every part (or of some ``parts``) the newest state up to then."""
+    complete = {v for v in list_versions(spark, base) if version is None or v <= version}
+    newest: dict[int, tuple[int, str]] = {}
+    for path, _, _ in stored_files(spark, f"{base.rstrip('/')}/v=*/part=*"):
+        v, part = (int(x) for x in path.split("/v=")[-1].split("/part="))
+        if v in complete and (parts is None or part in parts):
+            newest[part] = max(newest.get(part, (0, "")), (v, path))
+    if not newest:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*[path for _, path in newest.values()])
+
+
+def merge_into_parts(incoming: DataFrame, base: str, key: str, schema: T.StructType, merge: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
+    """Write ``merge(existing, incoming)`` as a new version of a keyed table that holds only the parts ``incoming`` touches.
+
+    Rows are dealt into parts by a hash of ``key``.  The other parts stay where
+    they are, so a small batch costs the parts of its keys, not the table, and
+    every earlier version can still be read.
+    """
+    spark = incoming.sparkSession
+    touched = {r[0] for r in incoming.select(part_of(key)).distinct().collect()}  # at most PARTS rows
+    if touched:
+        merged = merge(read_parts(spark, base, schema, parts=touched), incoming).select(*schema.names, part_of(key).alias("part"))
+        merged.repartition("part").write.partitionBy("part").parquet(new_version_path(spark, base))

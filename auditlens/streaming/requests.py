@@ -1,11 +1,10 @@
 """Validate and score scoring requests continuously as they arrive.
 
-Every micro-batch is validated with the batch rules; rows whose request id
-is already in the output (a resent copy, or a replayed batch after a restart)
-are skipped with an anti-join against what was written, and the rest are
-appended.  Valid and rejected requests go to separate tables (rejects are
-quarantined with their failing fields).  No watermark is used, so a request
-arriving hours late is still processed once.
+Spark's keyed state remembers the ids already seen, so a resent request is
+dropped without reading the output.  No watermark is set: a request that arrives
+hours late is still processed once.  The file sink commits each micro-batch as a
+whole, so a restart from the checkpoint neither loses nor repeats a request.
+Ids stay in the state for good; it is kept on disk, not in memory.
 """
 
 from __future__ import annotations
@@ -19,67 +18,44 @@ from auditlens.schema import FEATURES
 from auditlens.sources import sinks
 from auditlens.streaming.source import stream_parquet
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+STATE_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
-def _new_only(spark: SparkSession, rows: DataFrame, *paths: str) -> DataFrame:
-    for p in paths:
-        done = sinks.read_if_present(spark, p)
-        if done is not None:
-            rows = rows.join(done.select("request_id"), "request_id", "left_anti")
-    return rows
 
+def _validated(spark: SparkSession, source_dir: str, file_glob: str, max_files_per_trigger: int | None) -> DataFrame:
+    spark.conf.set(STATE_STORE, STATE_ON_DISK)
+    arrived = stream_parquet(spark, source_dir, file_glob, max_files_per_trigger).select("request_id", "body")
+    return rq.validate(arrived.dropDuplicates(["request_id"]))
 
-def _stream(spark: SparkSession, source_dir: str, file_glob: str):
-    return stream_parquet(spark, source_dir, file_glob).select("request_id", "body")
 
-
-def run_validation_stream(spark: SparkSession, source_dir: str, file_glob: str, work: str) -> DataFrame:
-    valid_path, quarantine_path = f"{work}/valid", f"{work}/quarantine"
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        s = batch.sparkSession
-        checked = rq.validate(batch.dropDuplicates(["request_id"]))
-        fresh = _new_only(s, checked, valid_path, quarantine_path).cache()
-        fresh.filter("is_valid").select("request_id", "is_valid", "failed_fields", *FEATURES).write.mode("append").parquet(valid_path)
-        fresh.filter("not is_valid").select("request_id", "is_valid", "failed_fields").write.mode("append").parquet(quarantine_path)
-        fresh.unpersist()
-
-    q = (
-        _stream(spark, source_dir, file_glob)
-        .writeStream.foreachBatch(handle)
-        .option("checkpointLocation", f"{work}/checkpoint")
+def _run(rows: DataFrame, path: str, checkpoint: str, partition_by: list[str]) -> DataFrame:
+    """Write all that is available now and return the whole output."""
+    query = (
+        rows.writeStream.format("parquet")
+        .partitionBy(*partition_by)
+        .option("path", path)
+        .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
     )
-    q.awaitTermination()
-    parts = [sinks.read_if_present(spark, p) for p in (valid_path, quarantine_path)]
-    parts = [p.select("request_id", "is_valid", "failed_fields") for p in parts if p is not None]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    query.awaitTermination()
+    return sinks.read_parquet(rows.sparkSession, path, rows.schema)
 
 
-def run_scoring_stream(spark: SparkSession, source_dir: str, file_glob: str, model_path: str, work: str) -> DataFrame:
-    model = md.load(model_path)
-    out_path = f"{work}/scores"
+def run_validation_stream(spark: SparkSession, source_dir: str, file_glob: str, work: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """(request_id, is_valid, failed_fields) of every request; invalid ones are kept apart, in the folder is_valid=false."""
+    rows = _validated(spark, source_dir, file_glob, max_files_per_trigger)
+    return _run(rows, f"{work}/validated", f"{work}/checkpoint", ["is_valid"]).select("request_id", "is_valid", "failed_fields")
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        s = batch.sparkSession
-        valid = rq.valid_requests(rq.validate(batch.dropDuplicates(["request_id"])))
-        fresh = _new_only(s, valid, out_path)
-        scored = md.score(model, fresh)
-        scored.select(
-            "request_id",
-            F.to_json(F.struct(*FEATURES)).alias("filename_metrics"),
-            F.col("risk_score").alias("vulnerability_risk_score"),
-        ).write.mode("append").parquet(out_path)
 
-    q = (
-        _stream(spark, source_dir, file_glob)
-        .writeStream.foreachBatch(handle)
-        .option("checkpointLocation", f"{work}/checkpoint")
-        .trigger(availableNow=True)
-        .start()
+def run_scoring_stream(
+    spark: SparkSession, source_dir: str, file_glob: str, model_path: str, work: str, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """The score of every valid request, with the features it was given for."""
+    valid = rq.valid_requests(_validated(spark, source_dir, file_glob, max_files_per_trigger))
+    scored = md.score(md.load(model_path), valid).select(
+        "request_id",
+        F.to_json(F.struct(*FEATURES)).alias("filename_metrics"),
+        F.col("risk_score").alias("vulnerability_risk_score"),
     )
-    q.awaitTermination()
-    return spark.read.parquet(out_path)
+    return _run(scored, f"{work}/scores", f"{work}/checkpoint", [])
