@@ -127,7 +127,7 @@ def history_features(
     ``ancestors`` is (repo_name, snapshot_hash, commit_hash); ``facts`` one row
     per file change.  Files with no touching commit get zeros.
     ``approx_authors`` replaces the exact distinct count of author emails by a
-    HyperLogLog++ estimate (relative error about 1%).
+    sketch's estimate (relative error about 1%), which is exact and small for few authors.
     """
     touching = ancestors.select("repo_name", "snapshot_hash", "commit_hash").join(facts, ["repo_name", "commit_hash"])
     # Only paths present in the snapshot's tree are reported.
@@ -136,8 +136,10 @@ def history_features(
         ["repo_name", "snapshot_hash", "file_path"],
         "left_semi",
     )
+    # Sketches pass over empty texts, so emails are hashed first.
+    email = F.when(F.col("author_email").isNotNull(), F.xxhash64("author_email"))
     authors = (
-        F.approx_count_distinct("author_email", 0.01) if approx_authors else F.countDistinct("author_email")
+        F.hll_sketch_estimate(F.hll_sketch_agg(email, 14)) if approx_authors else F.countDistinct("author_email")
     ).alias("author_count")
     agg = touching.groupBy("repo_name", "snapshot_hash", "file_path").agg(
         F.count("*").alias("commit_count"),

@@ -22,6 +22,7 @@ from auditlens.operators import requests as rq
 from auditlens.operators import sampling as sp
 from auditlens.operators import snapshots as sn
 from auditlens.operators import static as st
+from auditlens.operators.graph import JumpTables
 from auditlens.plans.build import DatasetBuild
 from auditlens.plans.modeling import RiskModelStudy, data_fingerprint
 from auditlens.plans.resume import resume
@@ -581,14 +582,15 @@ def metrics_at_commit(spark: SparkSession, data_dir: str, commit_hash: str | Non
     Without ``commit_hash`` the most recent commit of the history is used.
     """
     b = DatasetBuild(spark, data_dir)
-    commits = b.graph
     if commit_hash is None:
-        chosen = commits.orderBy(F.desc("committed_at"), F.desc("commit_hash")).limit(1)
+        chosen = b.graph.orderBy(F.desc("committed_at"), F.desc("commit_hash")).limit(1)
     else:
-        chosen = commits.filter(F.col("commit_hash") == commit_hash)
-    tree = hi.snapshot_trees(chosen.select("repo_name", "commit_hash"), b.changes, b.jumps)
-    tree = tree.filter(tx.in_module_profile(F.col("file_path")))
-    return st.static_metrics(tree, b.blobs)
+        chosen = b.graph.filter(F.col("commit_hash") == commit_hash)
+    chosen = materialize(chosen.select("repo_name", "commit_hash"), "chosen-commit")
+    # Only the history of the commit's own repository is walked.
+    graph, changes = (df.join(chosen.select("repo_name"), "repo_name", "left_semi") for df in (b.graph, b.changes))
+    tree = hi.snapshot_trees(chosen, changes, JumpTables.build(graph))
+    return st.static_metrics(tree.filter(tx.in_module_profile(F.col("file_path"))), b.blobs)
 
 
 def top_complexity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -118,3 +118,10 @@ def test_file_history_features(spark, world, picked):
                 assert got[(repo, s, path)] == want, (repo, s, path)
                 checked += 1
     assert checked > 0
+
+
+def test_approximate_authors_stay_close(spark, world):
+    exact = {tuple(r[:3]): r.author_count for r in jobs.file_history_features(spark, world["dir"]).collect()}
+    found = {tuple(r[:3]): r.approx_author_count for r in jobs.author_count_approx(spark, world["dir"]).collect()}
+    assert found.keys() == exact.keys()
+    assert all(abs(found[k] - n) <= math.ceil(0.05 * n) and (found[k] > 0 or n == 0) for k, n in exact.items())
