@@ -64,7 +64,7 @@ def format_chats(events: DataFrame) -> DataFrame:
     log = events.select(
         "conv_id", "message", "seq", "kind",
         F.translate(F.coalesce("role", F.lit("")), "\n", " ").alias("role"), F.coalesce("text", F.lit("")).alias("text"),
-    )
+    )
     # One shuffle serves both groupings, as rows of a conversation are together already.
     messages = (
         log.repartition("conv_id")

@@ -57,7 +57,7 @@ def measures(docs: DataFrame, host: str) -> DataFrame:
     ).select(
         "doc_id", "host", "words.n_words", "word_chars", "n_symbols", F.col("lines.n").alias("n_lines"),
         F.col("lines.dup").alias("n_dup_lines"), "words.n_repeat_words",
-    )
+    )
 
 
 def quality_verdicts(

@@ -31,8 +31,10 @@ TRAIN_ROWS = 20_000
 MIN_LETTERS, MAX_LETTERS = 4, 10
 # Share of the toxic documents that an entry must occur in, which bounds the lexicon, and a least number.
 MIN_SHARE, MIN_DOCS = 0.02, 4
-# Standard errors by which an entry's log-odds must exceed 0.
-MIN_ERRORS = 4.0
+# Standard errors by which an entry's log-odds must exceed 0, and fewer for one that no clean document holds.
+MIN_ERRORS, MIN_ERRORS_UNSEEN = 4.0, 3.0
+# Log-odds that an entry must reach.
+MIN_ODDS = 1.5
 # Clean documents that a phrase must occur in to become an exception.
 EXCEPTION_DOCS = 3
 # Words of a text at which its length begins to count.
@@ -126,7 +128,7 @@ def _entries(rows: list, toxic: int, clean: int) -> dict[str, float]:
     for r in rows:
         odds = math.log((r["toxic"] + 0.5) / (toxic + 1)) - math.log((r["clean"] + 0.5) / (clean + 1))
         error = math.sqrt(1 / (r["toxic"] + 0.5) + 1 / (r["clean"] + 0.5))
-        if odds > max(MIN_ERRORS * error, 1.5) or (not r["clean"] and odds > 3 * error):
+        if odds > max(MIN_ODDS, error * (MIN_ERRORS if r["clean"] else MIN_ERRORS_UNSEEN)):
             weights[r["part"]] = odds - 2 * error
     longer = Counter()
     for entry in weights:

@@ -24,7 +24,7 @@ def test_events_fold_into_final_messages(spark):
         (1, 1, 0, "delta", "user", "Hi"), (1, 2, 1, "delta", "assistant", "Wr"), (1, 2, 2, "delta", "assistant", "ong"),
         (1, 2, 3, "regenerate", "assistant", ""), (1, 2, 5, "delta", "assistant", "lo"), (1, 2, 4, "delta", "assistant", "Hel"),
         (1, 1, 9, "edit", "user", "Hello?"),
-    ]
+    ]
     log = spark.createDataFrame(rows, "conv_id long, message long, seq long, kind string, role string, text string")
     turns = format_chats(log).select(read_turns(F.col("formatted")).alias("t")).first().t
     assert [tuple(t) for t in turns] == [("user", "Hello?"), ("assistant", "Hello")]
