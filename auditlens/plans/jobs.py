@@ -20,7 +20,6 @@ from auditlens.operators import model as md
 from auditlens.operators import reports as rp
 from auditlens.operators import requests as rq
 from auditlens.operators import sampling as sp
-from auditlens.operators import snapshots as sn
 from auditlens.operators import static as st
 from auditlens.operators.graph import JumpTables
 from auditlens.plans.build import DatasetBuild

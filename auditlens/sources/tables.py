@@ -8,7 +8,6 @@ left behind (copies share their key, so de-duplicating on the key keeps one).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 def table_path(data_dir: str, name: str) -> str:
