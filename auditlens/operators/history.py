@@ -3,20 +3,22 @@
 A snapshot's history is its set of ancestors (see ``graph.reach``).  The
 features of a file at a snapshot aggregate the changes to that exact path made
 by commits in that set; the file tree of a snapshot replays changes along its
-first-parent chain.  Both are equi-joins on (repository, commit) followed by
-aggregates on (repository, snapshot, path), so no key holds more than one
-file's history at one snapshot.
+first-parent chain.  Trees are equi-joins on (repository, commit) followed by
+aggregates on (repository, snapshot, path).  Features are summed up per path and
+author before the rows of a path meet, so no task sees a file's single changes.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from auditlens.functions import text as tx
 from auditlens.operators.graph import JumpTables, reach, reach_with_chain
 from auditlens.schema import HISTORY_FEATURES, SECONDS_PER_DAY
 
+PATH = ["repo_name", "file_path"]
+
 
 def snapshot_sources(snapshots: DataFrame) -> DataFrame:
     return snapshots.select("repo_name", F.col("commit_hash").alias("source"), F.col("commit_hash").alias("node"))
@@ -115,61 +117,145 @@ def blob_lines(blobs: DataFrame) -> DataFrame:
     return blobs.select("blob_id", tx.blob_line_count(F.col("content")).alias("n_lines")).dropDuplicates(["blob_id"])
 
 
-def history_features(
-    trees: DataFrame,
-    snapshots: DataFrame,
-    ancestors: DataFrame,
-    facts: DataFrame,
-    approx_authors: bool = False,
-) -> DataFrame:
+def numbered_snapshots(snapshots: DataFrame) -> DataFrame:
+    """Each repository's snapshots numbered by time from 1, with the last number as ``n_snapshots``."""
+    repo = Window.partitionBy("repo_name")
+    return snapshots.select(
+        "repo_name",
+        F.col("commit_hash").alias("snapshot_hash"),
+        "snapshot_at",
+        F.row_number().over(repo.orderBy("snapshot_at", "commit_hash")).alias("at"),
+        F.count("*").over(repo).alias("n_snapshots"),
+    )
+
+
+def commit_runs(order: DataFrame, ancestors: DataFrame) -> DataFrame:
+    """(repo_name, commit_hash, since, until): every run of neighbouring snapshots that have the commit in their history.
+
+    A run that lasts to the newest snapshot has no ``until``.  Most commits have
+    one such run; others come from snapshots on branches that were not merged yet.
+    """
+    held = ancestors.join(order, ["repo_name", "snapshot_hash"]).groupBy("repo_name", "commit_hash")
+    held = held.agg(F.sort_array(F.collect_list("at")).alias("held"), F.max("n_snapshots").alias("n_snapshots"))
+
+    def edges(step: int) -> F.Column:
+        """Numbers in ``held`` whose neighbour ``step`` further isn't there."""
+        return F.filter("held", lambda at, i: ~F.coalesce(F.get("held", i + step) == at + step, F.lit(False)))
+
+    runs = held.select("repo_name", "commit_hash", "n_snapshots", edges(-1).alias("since"), edges(1).alias("until"))
+    runs = runs.select("repo_name", "commit_hash", "n_snapshots", F.inline(F.arrays_zip("since", "until")))
+    return runs.withColumn("until", F.when(F.col("until") < F.col("n_snapshots"), F.col("until"))).drop("n_snapshots")
+
+
+def run_steps(files: DataFrame, order: DataFrame, ancestors: DataFrame, facts: DataFrame, by: list[str], totals: dict[str, F.Column]) -> DataFrame:
+    """``totals`` of the changes that share a path, a run and ``by``, once for each snapshot ``at`` which they alter.
+
+    ``change`` is 1 where the run begins, -1 after its end and else 0.  A lasting
+    run gives one row.  One that ends gives a row for each of its snapshots, as
+    extremes and sketches can't be taken back (``lasting``, ``here``).
+    """
+    touching = facts.join(files.select(*PATH).distinct(), PATH, "left_semi").join(commit_runs(order, ancestors), ["repo_name", "commit_hash"])
+    runs = touching.groupBy(*PATH, *by, "since", "until").agg(*[c.alias(name) for name, c in totals.items()])
+    after = F.col("until") + 1
+    steps = runs.repartition(*PATH).withColumn("at", F.explode(F.sequence("since", F.coalesce(after, "since"))))
+    return steps.select(
+        *PATH,
+        *by,
+        "at",
+        F.when(F.col("at") == F.col("since"), 1).when(F.col("at") == after, -1).otherwise(0).alias("change"),
+        F.col("until").isNull().alias("lasting"),
+        (F.col("at") <= F.col("until")).alias("here"),
+        *totals,
+    )
+
+
+def _with_files(steps: DataFrame, files: DataFrame, order: DataFrame) -> DataFrame:
+    """``steps`` and one ``wanted`` row for each tree file, all rows of a path in one task."""
+    wanted = files.select("repo_name", F.col("commit_hash").alias("snapshot_hash"), "file_path").join(order, ["repo_name", "snapshot_hash"])
+    wanted = wanted.select(*PATH, "at", F.lit(True).alias("wanted"))
+    return steps.unionByName(wanted, allowMissingColumns=True).repartition(*PATH)
+
+
+def history_features(trees: DataFrame, snapshots: DataFrame, ancestors: DataFrame, facts: DataFrame) -> DataFrame:
     """The six change-history features of every tree file at every snapshot.
 
     ``ancestors`` is (repo_name, snapshot_hash, commit_hash); ``facts`` one row
     per file change.  Files with no touching commit get zeros.
-    ``approx_authors`` replaces the exact distinct count of author emails by a
-    sketch's estimate (relative error about 1%), which is exact and small for few authors.
+
+    A change counts from the first snapshot that holds its commit, and running
+    totals per path carry it on, so the work grows with the changes and the
+    tree files, not with changes times snapshots.
     """
-    touching = ancestors.select("repo_name", "snapshot_hash", "commit_hash").join(facts, ["repo_name", "commit_hash"])
-    # Only paths present in the snapshot's tree are reported.
-    touching = touching.join(
-        trees.select("repo_name", F.col("commit_hash").alias("snapshot_hash"), "file_path"),
-        ["repo_name", "snapshot_hash", "file_path"],
-        "left_semi",
+    order = numbered_snapshots(snapshots)
+    sums = ["commit_count", "lines_added", "lines_deleted"]
+    totals = {
+        "commit_count": F.count("*"),
+        "lines_added": F.sum("lines_added"),
+        "lines_deleted": F.sum("lines_deleted"),
+        "first_at": F.min("committed_at"),
+        "last_at": F.max("committed_at"),
+    }
+    steps = run_steps(trees, order, ancestors, facts, ["author_email"], totals)
+    by_author = steps.groupBy(*PATH, "author_email", "at").agg(
+        *[F.sum(F.col("change") * F.col(c)).alias(c) for c in sums],
+        *[f(F.when(F.col(when), F.col(c))).alias(f"{when}_{c}") for when in ("lasting", "here") for f, c in ((F.min, "first_at"), (F.max, "last_at"))],
     )
-    # Sketches pass over empty texts, so emails are hashed first.
-    email = F.when(F.col("author_email").isNotNull(), F.xxhash64("author_email"))
-    authors = (
-        F.hll_sketch_estimate(F.hll_sketch_agg(email, 14)) if approx_authors else F.countDistinct("author_email")
-    ).alias("author_count")
-    agg = touching.groupBy("repo_name", "snapshot_hash", "file_path").agg(
-        F.count("*").alias("commit_count"),
-        authors,
-        F.sum("lines_added").alias("lines_added"),
-        F.sum("lines_deleted").alias("lines_deleted"),
-        F.min("committed_at").alias("first_at"),
-        F.max("committed_at").alias("last_at"),
+    # An author counts while any of their commits to the path does.
+    so_far = F.sum("commit_count").over(Window.partitionBy(*PATH, "author_email").orderBy("at"))
+    present = (so_far > 0).cast("long") - (so_far > F.col("commit_count")).cast("long")
+    by_author = by_author.withColumn("author_count", F.when(F.col("author_email").isNotNull(), present))
+    sums = [*sums, "author_count"]
+    by_path = _with_files(by_author.drop("author_email"), trees, order).groupBy(*PATH, "at").agg(
+        F.max("wanted").alias("wanted"),
+        *[F.sum(c).alias(c) for c in sums],
+        *[f(f"{when}_{c}").alias(f"{when}_{c}") for when in ("lasting", "here") for f, c in ((F.min, "first_at"), (F.max, "last_at"))],
+    )
+    past = Window.partitionBy(*PATH).orderBy("at")
+    zero = F.lit(0).cast("long")
+    found = by_path.select(
+        *PATH,
+        "at",
+        "wanted",
+        *[F.coalesce(F.sum(c).over(past), zero).alias(c) for c in sums],
+        F.least(F.min("lasting_first_at").over(past), "here_first_at").alias("first_at"),
+        F.greatest(F.max("lasting_last_at").over(past), "here_last_at").alias("last_at"),
     )
-    snap = snapshots.select("repo_name", F.col("commit_hash").alias("snapshot_hash"), "snapshot_at")
-    day_us = SECONDS_PER_DAY * 1_000_000
 
     def days_since(c: str) -> F.Column:
-        d = F.floor((F.unix_micros("snapshot_at") - F.unix_micros(c)) / F.lit(day_us)).cast("long")
-        return F.coalesce(d, F.lit(0).cast("long"))
+        days = F.floor((F.unix_micros("snapshot_at") - F.unix_micros(c)) / F.lit(SECONDS_PER_DAY * 1_000_000)).cast("long")
+        return F.coalesce(days, zero)
 
-    out = (
-        trees.select("repo_name", F.col("commit_hash").alias("snapshot_hash"), "file_path")
-        .join(agg, ["repo_name", "snapshot_hash", "file_path"], "left")
-        .join(snap, ["repo_name", "snapshot_hash"])
-    )
-    zero = F.lit(0).cast("long")
-    return out.select(
+    return found.filter("wanted").join(order, ["repo_name", "at"]).select(
         "repo_name",
         F.col("snapshot_hash").alias("commit_hash"),
         "file_path",
-        F.coalesce(F.col("commit_count"), zero).alias("commit_count"),
-        F.coalesce(F.col("author_count").cast("long"), zero).alias("author_count"),
-        F.coalesce(F.col("lines_added"), zero).alias("lines_added"),
-        F.coalesce(F.col("lines_deleted"), zero).alias("lines_deleted"),
+        *sums,
         days_since("first_at").alias("days_since_first_commit"),
         days_since("last_at").alias("days_since_last_commit"),
     ).select("repo_name", "commit_hash", "file_path", *HISTORY_FEATURES)
+
+
+def approximate_authors(trees: DataFrame, snapshots: DataFrame, ancestors: DataFrame, facts: DataFrame) -> DataFrame:
+    """``approx_author_count`` of every tree file at every snapshot, from sketches in place of one row per author.
+
+    The relative error is about 1%, and few authors are counted exactly.
+    """
+    order = numbered_snapshots(snapshots)
+    # Sketches pass over empty texts, so emails are hashed first.
+    sketch = F.hll_sketch_agg(F.xxhash64("author_email"), 14)
+    steps = run_steps(trees, order, ancestors, facts.filter(F.col("author_email").isNotNull()), [], {"sketch": sketch})
+    steps = steps.select(*PATH, "at", *[F.when(F.col(c), F.col("sketch")).alias(c) for c in ("lasting", "here")])
+
+    def union(c: str, window: WindowSpec | None = None) -> F.Column:
+        """The union of the sketches in ``c``, null where there is none."""
+        n, all_of = F.count(c), F.hll_union_agg(c)
+        return F.when((n.over(window) if window else n) > 0, all_of.over(window) if window else all_of)
+
+    by_path = _with_files(steps, trees, order).groupBy(*PATH, "at").agg(
+        F.max("wanted").alias("wanted"), union("lasting").alias("lasting"), union("here").alias("here")
+    )
+    found = by_path.withColumn("lasting", union("lasting", Window.partitionBy(*PATH).orderBy("at"))).filter("wanted")
+    authors = F.hll_sketch_estimate(F.coalesce(F.hll_union("lasting", "here"), "lasting", "here"))
+    return found.join(order, ["repo_name", "at"]).select(
+        "repo_name", F.col("snapshot_hash").alias("commit_hash"), "file_path", F.coalesce(authors, F.lit(0)).cast("long").alias("approx_author_count")
+    )

@@ -71,6 +71,19 @@ def stratified_split(df: DataFrame, test_fraction: float = 0.2, seed: int = 42,
     return marked.withColumn("split", F.when(F.col("chosen"), F.lit("test")).otherwise(F.lit("train"))).drop("chosen")
 
 
+def repo_folds(df: DataFrame, folds: int) -> DataFrame:
+    """(repo_name, fold): repositories dealt into at most ``folds`` folds of similar size, numbered from 1.
+
+    The largest come first, one to each fold, and every further round deals in
+    the opposite direction.  Only row counts and names decide, never labels.
+    """
+    ranked = order_rank(df.groupBy("repo_name").agg(F.count("*").alias("_n")), [F.desc("_n"), F.col("repo_name")])
+    turn = F.floor((F.col("rank") - 1) / F.lit(folds))
+    place = (F.col("rank") - 1) % F.lit(folds)
+    fold = F.when(turn % 2 == 0, place + 1).otherwise(folds - place)
+    return ranked.select("repo_name", fold.cast("int").alias("fold"))
+
+
 def class_weight(train: DataFrame) -> DataFrame:
     """One row (n_negative, n_positive, weight = n_negative / n_positive)."""
     return train.agg(

@@ -159,10 +159,12 @@ class DatasetBuild:
         changes = tb.read_table(self.spark, self.data_dir, "file_changes")
         return hi.change_facts(hi.counted_changes(changes, compat_lines), self.commits, self.blob_lines)
 
-    def history_features(self, compat_lines: bool = False, approx_authors: bool = False) -> DataFrame:
-        return hi.history_features(
-            self.trees, self.labeled_snapshots, self.ancestors, self.facts(compat_lines), approx_authors=approx_authors
-        )
+    def history_features(self, compat_lines: bool = False) -> DataFrame:
+        return hi.history_features(self.trees, self.labeled_snapshots, self.ancestors, self.facts(compat_lines))
+
+    @cached_property
+    def approximate_authors(self) -> DataFrame:
+        return hi.approximate_authors(self.trees, self.labeled_snapshots, self.ancestors, self.facts())
 
     @cached_property
     def file_history(self) -> DataFrame:

@@ -484,8 +484,7 @@ def history_features_compat(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def author_count_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    f = DatasetBuild(spark, data_dir).history_features(approx_authors=True)
-    return f.select(*KEY, F.col("author_count").alias("approx_author_count"))
+    return DatasetBuild(spark, data_dir).approximate_authors
 
 
 # -- datasets --------------------------------------------------------------

@@ -143,3 +143,24 @@ def pseudo_label_training(rows: DataFrame, model_path: str, test_fraction: float
     model = md.train(train, n_trees)
     md.save(model, model_path)
     return predictions(model, marked.filter(F.col("split") == "test"), "complexity", "lines_added")
+
+
+def unseen_repo_predictions(rows: DataFrame, folds: int = 5, n_trees: int = md.N_TREES) -> DataFrame:
+    """Score every row with a model that has seen no row of its repository, nor of any other in the same fold.
+
+    Where the other folds hold one label only, no model can be trained, and the
+    fold's rows keep a null score and prediction.
+    """
+    dealt = materialize(rows.join(sp.repo_folds(rows, folds), "repo_name"), "repository-folds")
+    by_label = dealt.groupBy("fold").agg(F.count_if(F.col("label") == 1).alias("positive"), F.count_if(F.col("label") == 0).alias("negative"))
+    counts = by_label.orderBy("fold").collect()  # one row per fold
+    unscored = dealt.select(*KEY, "fold", F.col("label").cast("int").alias("label"))
+    unscored = unscored.withColumns({"risk_score": F.lit(None).cast("double"), "prediction": F.lit(None).cast("int")})
+    found = unscored.limit(0)
+    for c in counts:
+        here, others = F.col("fold") == c.fold, [o for o in counts if o.fold != c.fold]
+        if sum(o.positive for o in others) and sum(o.negative for o in others):
+            found = found.unionByName(predictions(md.train(dealt.filter(~here), n_trees), dealt.filter(here), "fold"))
+        else:
+            found = found.unionByName(unscored.filter(here))
+    return found

@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import math
+import random
+from datetime import datetime, timedelta, timezone
 
 import pytest
 
+from auditlens.operators.history import approximate_authors, history_features
 from auditlens.plans import jobs
 from tests import brute_force as ref
 
@@ -124,3 +127,32 @@ def test_approximate_authors_stay_close(spark, world):
     found = {tuple(r[:3]): r.approx_author_count for r in jobs.author_count_approx(spark, world["dir"]).collect()}
     assert found.keys() == exact.keys()
     assert all(abs(found[k] - n) <= math.ceil(0.05 * n) and (found[k] > 0 or n == 0) for k, n in exact.items())
+
+
+def test_features_of_histories_that_lose_commits(spark):
+    """Snapshots may hold any set of commits, as on branches that were merged late or never."""
+    pick = random.Random(5)
+    start = datetime(2020, 1, 1, tzinfo=timezone.utc)
+    times = {c: start + timedelta(hours=pick.randrange(5000)) for c in range(40)}
+    authors = {c: pick.choice(["", "a@x", "A@x", "b@x", "c@x"]) for c in times}
+    changes = [(c, p, pick.randrange(9), pick.randrange(9)) for c in times for p in "xyz" if pick.random() < 0.4]
+    held = {s: {c for c in times if pick.random() < 0.6} for s in range(9)}
+    held[4] = set()
+    snapshots = spark.createDataFrame([("r", f"s{s}", start + timedelta(days=90 * s)) for s in held], "repo_name string, commit_hash string, snapshot_at timestamp")
+    ancestors = spark.createDataFrame([("r", f"s{s}", f"c{c}") for s in held for c in held[s]], "repo_name string, snapshot_hash string, commit_hash string")
+    facts = spark.createDataFrame(
+        [("r", f"c{c}", p, authors[c], times[c], a, d) for c, p, a, d in changes],
+        "repo_name string, commit_hash string, file_path string, author_email string, committed_at timestamp, lines_added long, lines_deleted long",
+    )
+    files = [(s, p) for s in held for p in "xyzw" if pick.random() < 0.8]
+    trees = spark.createDataFrame([("r", f"s{s}", p) for s, p in files], "repo_name string, commit_hash string, file_path string")
+    want = {}
+    for s, path in files:
+        mine = [(c, a, d) for c, p, a, d in changes if p == path and c in held[s]]
+        ages = [(start + timedelta(days=90 * s) - times[c]).total_seconds() // 86400 for c, _, _ in mine] or [0]
+        sums = [len(mine), len({authors[c] for c, _, _ in mine}), sum(m[1] for m in mine), sum(m[2] for m in mine)]
+        want[f"s{s}", path] = (*sums, max(ages), min(ages))
+    got = history_features(trees, snapshots, ancestors, facts).collect()
+    assert {tuple(r)[1:3]: tuple(r)[3:] for r in got} == want and len(got) == len(files)
+    approx = approximate_authors(trees, snapshots, ancestors, facts).collect()
+    assert {tuple(r)[1:3]: r.approx_author_count for r in approx} == {k: v[1] for k, v in want.items()}

@@ -8,10 +8,12 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from auditlens.operators import explain as ex
 from auditlens.operators import model as md
 from auditlens.operators import reports as rp
+from auditlens.plans.modeling import unseen_repo_predictions
 from auditlens.schema import FEATURES, KEY
 
 N_TREES = 8
@@ -130,3 +132,29 @@ def test_class_exemplars_pick_smallest_key(spark):
     df = spark.createDataFrame(rows, "repo_name string, commit_hash string, file_path string, label int, risk_score double")
     got = {r.label: (r.repo_name, r.commit_hash, r.file_path) for r in rp.class_exemplars(df).collect()}
     assert got == {0: ("r", "a", "z.c"), 1: ("q", "z", "z.c")}
+
+
+def test_unseen_repositories_are_scored_by_others(spark):
+    def rows(flipped):
+        made = []
+        for repo, n in {"a": 90, "b": 70, "c": 60, "d": 50, "e": 40}.items():
+            for k in range(n):
+                label = int(k % 3 == 0) ^ (repo == flipped)
+                made.append((repo, "c", f"f{k:03}", label, *[float(k % 3) if f == "average_complexity" else k % 3 for f in FEATURES]))
+        columns = ", ".join(f"{f} {'double' if f == 'average_complexity' else 'long'}" for f in FEATURES)
+        return spark.createDataFrame(made, f"repo_name string, commit_hash string, file_path string, label int, {columns}")
+
+    def scores(df):
+        return {(r.repo_name, r.file_path): (r.fold, r.risk_score, r.prediction) for r in df.collect()}
+
+    base, flipped = (scores(unseen_repo_predictions(rows(x), folds=3, n_trees=3)) for x in (None, "d"))
+    assert len(base) == 310 and all(0 <= s <= 1 and p == int(s > 0.5) for _, s, p in base.values())
+    assert {r: f for (r, _), (f, _, _) in base.items()} == {"a": 1, "b": 2, "c": 3, "d": 3, "e": 2}
+    for key, value in base.items():  # c shares the fold of d, so neither sees the change
+        assert (flipped[key] == value) == (key[0] in "cd")
+    # Only b has positive rows, so nothing can be learned for b itself.
+    lone = rows(None).withColumn("label", F.when(F.col("repo_name") == "b", F.col("label")).otherwise(0))
+    found = scores(unseen_repo_predictions(lone, folds=9, n_trees=3))
+    assert {r for (r, _), (_, s, p) in found.items() if s is None and p is None} == {"b"}
+    assert {f for f, _, _ in found.values()} == {1, 2, 3, 4, 5}
+    assert unseen_repo_predictions(lone.limit(0)).collect() == []
