@@ -10,8 +10,10 @@ split it was trained on.
 from __future__ import annotations
 
 import hashlib
-from functools import cached_property
+from concurrent.futures import ThreadPoolExecutor
+from functools import cached_property, partial
 
+from pyspark import inheritable_thread_target
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -156,11 +158,20 @@ def unseen_repo_predictions(rows: DataFrame, folds: int = 5, n_trees: int = md.N
     counts = by_label.orderBy("fold").collect()  # one row per fold
     unscored = dealt.select(*KEY, "fold", F.col("label").cast("int").alias("label"))
     unscored = unscored.withColumns({"risk_score": F.lit(None).cast("double"), "prediction": F.lit(None).cast("int")})
-    found = unscored.limit(0)
-    for c in counts:
-        here, others = F.col("fold") == c.fold, [o for o in counts if o.fold != c.fold]
-        if sum(o.positive for o in others) and sum(o.negative for o in others):
-            found = found.unionByName(predictions(md.train(dealt.filter(~here), n_trees), dealt.filter(here), "fold"))
-        else:
-            found = found.unionByName(unscored.filter(here))
+
+    def learnable(fold: int) -> bool:
+        others = [c for c in counts if c.fold != fold]
+        return any(c.positive for c in others) and any(c.negative for c in others)
+
+    def fit(fold: int) -> PipelineModel:
+        return md.train(dealt.filter(F.col("fold") != fold), n_trees)
+
+    # Boosting is a long row of short jobs, so the folds' models are trained side by side.
+    folds_to_fit = [c.fold for c in counts if learnable(c.fold)]
+    tasks = [inheritable_thread_target(rows.sparkSession)(partial(fit, fold)) for fold in folds_to_fit]
+    with ThreadPoolExecutor(max(1, len(tasks))) as pool:
+        models = list(pool.map(lambda task: task(), tasks))
+    found = unscored.filter(~F.col("fold").isin(folds_to_fit))
+    for fold, model in zip(folds_to_fit, models):
+        found = found.unionByName(predictions(model, dealt.filter(F.col("fold") == fold), "fold"))
     return found
