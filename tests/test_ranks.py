@@ -78,6 +78,14 @@ def test_pseudo_labels_match_a_sort(spark):
     assert [r.file_path for r in known if r.label] == ["f0001"] and {r.label_source for r in known} == {"cve"}
 
 
+def test_pseudo_labels_replace_an_earlier_source(spark):
+    rows = [("r", "c", f"f{k:03}", "train", k, k, 0, "pseudo") for k in range(200)]
+    df = spark.createDataFrame(rows, "repo_name string, commit_hash string, file_path string, split string, complexity long, lines_added long, label int, label_source string")
+    got = pseudo_label(df)
+    assert got.columns.count("label_source") == 1
+    assert [r.file_path for r in got.filter("label_source = 'pseudo' AND label = 1").collect()] == ["f199"]
+
+
 def test_risk_change_follows_snapshots(spark):
     snapshots = spark.sql(
         "SELECT * FROM VALUES ('r','c1',TIMESTAMP'2020-01-01',DATE'2020-01-01'), ('r','c2',TIMESTAMP'2020-04-01',DATE'2020-04-01'), "
