@@ -1,6 +1,6 @@
 """Functions found in C, C++ and Python source text, with counts worked out by hand."""
 
-from auditlens.functions.source_scan import c_functions, py_functions, sniff_language
+from auditlens.functions.source_scan import _blocks, c_functions, py_functions, sniff_language
 
 SCOPES = """
 namespace outer { namespace inner {
@@ -81,3 +81,13 @@ static int after(void) { return 0; }
 def test_other_forms_of_c_functions():
     found = [(name, complexity) for name, _, _, _, complexity, _ in c_functions(FORMS)]
     assert found == [("size", 1), ("old_style", 2), ("marked", 1), ("twice", 2), ("one", 1), ("two", 1), ("after", 1)]
+
+
+def test_braces_are_paired_in_one_pass():
+    braces = [("op", b, 1, 1) for b in "}{{}{"]
+    assert _blocks(braces) == [(1, 4), (2, 3), (4, 4)]
+
+
+def test_string_prefixes_and_words_with_the_same_letters():
+    text = "def f(b, rb, used):\n    return b'if' + Rb\"or\" + u'''and\n''' if used else fur(r'\\'', rb)\n"
+    assert py_functions(text) == [("f", 1, 3, 3, 2, 25)]
